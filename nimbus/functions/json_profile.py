@@ -11,8 +11,15 @@ import json
 
 import pandas as pd
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-PATH_KINDS_TYPE = "array<struct<path:string,kind:string>>"
+PATH_KINDS_TYPE = T.ArrayType(
+    T.StructType([T.StructField("path", T.StringType()), T.StructField("kinds", T.IntegerType())])
+)
+
+# JSON kinds in sorted order; bit i of a kinds mask stands for KINDS[i].
+KINDS = ["array", "boolean", "integer", "null", "number", "object", "string"]
+_BIT = {k: 1 << i for i, k in enumerate(KINDS)}
 
 
 def _kind(value) -> str:
@@ -50,7 +57,7 @@ def _number_kind(text):
 
 
 def paths_of(text):
-    """Sorted distinct (path, kind) pairs of a JSON object text; None if not an object."""
+    """Distinct paths of a JSON object text with a mask of the kinds seen there; None if not one object."""
     if text is None:
         return None
     try:
@@ -61,10 +68,18 @@ def paths_of(text):
         return None
     out = set()
     _walk(doc, "", out)
-    return [{"path": p, "kind": k} for p, k in sorted(out)]
+    masks = {}
+    for path, kind in out:
+        masks[path] = masks.get(path, 0) | _BIT[kind]
+    return [{"path": p, "kinds": m} for p, m in sorted(masks.items())]
 
 
 @F.pandas_udf(PATH_KINDS_TYPE)
 def json_paths(bodies: pd.Series) -> pd.Series:
-    """Per body: the distinct field paths with their kinds, or null when not one JSON object."""
+    """Per body: its distinct field paths with a kinds mask, or null when not one JSON object."""
     return bodies.map(paths_of)
+
+
+def kinds_of(mask):
+    """Sorted kind names of a kinds mask column."""
+    return F.array_compact(F.array(*[F.when(mask.bitwiseAND(1 << i) != 0, F.lit(k)) for i, k in enumerate(KINDS)]))

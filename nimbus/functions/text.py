@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Units and language every provider request asks for.
 REQUEST_UNITS = "metric"
@@ -25,7 +26,7 @@ def _fold(text):
     return " ".join(stripped.lower().split())
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def fold_text(s: pd.Series) -> pd.Series:
     """Trim, collapse white space, drop accents (NFD minus combining marks), lower-case."""
     return s.map(_fold)
