@@ -14,6 +14,7 @@ from nimbus.jobs.layout import Layout
 from nimbus.operators.curate import curate_trusted, dedupe_raw_readings, latest_per_key
 from nimbus.operators.flatten import flatten_accepted_current, current_with_new_fields
 from nimbus.operators.parse import with_route
+from nimbus.plans.responses import ACCEPTED_CURRENT_SQL, FLAT_CURRENT_SELECT
 from nimbus.schemas import TRUSTED_COLUMNS
 from nimbus.session import job
 from nimbus.sources.landing import read_landing, write_landing
@@ -184,3 +185,55 @@ def clean_nulls_job(spark, data_dir):
     from nimbus.operators.curate import clean_nulls
 
     return clean_nulls(read_table(spark, data_dir, "current_raw"))
+
+
+# ---------------------------------------------------------------------------
+# DuckDB twins, built on the accepted-body SQL of ``plans.responses``.
+
+_TRUSTED_SELECT_SQL = """
+  name AS city, country, lat, lon, temp, temp_max, temp_min, main AS main_weather, description,
+  TRY_CAST(clouds AS INTEGER) AS clouds, TRY_CAST(cod AS INTEGER) AS cod, make_timestamp(dt * 1000000) AS date_hour,
+  TRY_CAST(timezone AS INTEGER) AS timezone, main_feels_like, TRY_CAST(humidity AS INTEGER) AS humidity,
+  TRY_CAST(pressure AS INTEGER) AS pressure, make_timestamp(sunrise * 1000000) AS sunrise,
+  make_timestamp(sunset * 1000000) AS sunset, TRY_CAST(deg AS INTEGER) AS deg, speed, id, icon,
+  TRY_CAST(weather_id AS INTEGER) AS weather_id, TRY_CAST(visibility AS INTEGER) AS visibility
+"""
+
+CURATE_TRUSTED_SQL = f"SELECT {_TRUSTED_SELECT_SQL} FROM current_raw"
+
+CONFORM_RAW_TYPES_SQL = """
+SELECT name, temp, temp_max, temp_min, TRY_CAST(clouds AS INTEGER) AS clouds, TRY_CAST(cod AS INTEGER) AS cod, dt,
+       TRY_CAST(timezone AS INTEGER) AS timezone, main_feels_like, TRY_CAST(humidity AS INTEGER) AS humidity,
+       TRY_CAST(pressure AS INTEGER) AS pressure, country, sunrise, sunset, TRY_CAST(deg AS INTEGER) AS deg, speed, id,
+       main, description, icon, TRY_CAST(weather_id AS INTEGER) AS weather_id, TRY_CAST(visibility AS INTEGER) AS visibility,
+       lon, lat, fetched_at, ingest_date
+FROM current_raw
+"""
+
+CLEAN_NULLS_SQL = """
+SELECT name, temp, temp_max, temp_min, clouds, cod, dt, timezone, main_feels_like, humidity, pressure,
+       coalesce(country, 'unknown') AS country, sunrise, sunset, deg, speed, id,
+       coalesce(main, 'unknown') AS main, coalesce(description, 'unknown') AS description,
+       coalesce(icon, 'unknown') AS icon, weather_id, visibility, lon, lat, fetched_at, ingest_date
+FROM current_raw WHERE id IS NOT NULL AND dt IS NOT NULL
+"""
+
+PROMOTE_INCREMENTAL_SQL = f"""
+WITH {ACCEPTED_CURRENT_SQL},
+flat AS (SELECT {FLAT_CURRENT_SELECT}, fetched_at, response_id FROM cond),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY id, dt, weather_id ORDER BY fetched_at DESC, response_id DESC) AS rn
+           FROM flat WHERE id IS NOT NULL AND dt IS NOT NULL),
+t AS (SELECT {_TRUSTED_SELECT_SQL}, fetched_at FROM ranked WHERE rn = 1)
+SELECT id, date_hour, weather_id, city, country, lat, lon, temp, temp_max, temp_min, main_weather, description, clouds,
+       cod, timezone, main_feels_like, humidity, pressure, sunrise, sunset, deg, speed, icon, visibility, fetched_at
+FROM t
+"""
+
+STREAM_PROMOTE_CURRENT_SQL = f"""
+SELECT id, date_hour, weather_id, city, temp, temp_max, temp_min, main_weather, humidity, pressure, fetched_at
+FROM ({PROMOTE_INCREMENTAL_SQL})
+"""
+
+LAND_CURRENT_SQL = """
+SELECT response_id, location_id, city, state, country, status, body, fetched_at, ingest_date FROM current_responses
+"""

@@ -39,3 +39,45 @@ def stream_forecast_history_job(spark, data_dir):
     return history.select(
         "city_id", "name", "issued_at", "dt", "dt_txt", "id", "main", "temp", "temp_max", "temp_min", "humidity", "ingest_date"
     )
+
+
+# DuckDB twin: forecast bodies flattened slot by slot and condition by condition,
+# each accepted response counted once.
+
+def _s(path, t, src="slot"):
+    if t == "string":
+        return f"json_extract_string({src}, '{path}')"
+    return f"CAST(json_extract({src}, '{path}') AS {t})"
+
+
+LOAD_FORECAST_HISTORY_SQL = f"""
+WITH r AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY response_id) AS rn FROM forecast_responses) WHERE rn = 1),
+acc AS (SELECT * FROM r WHERE status = 200
+        AND (CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END)),
+slots AS (SELECT acc.*, s.slot FROM acc, unnest(CAST(json_extract(acc.body, '$.list') AS JSON[])) AS s(slot)),
+conds AS (SELECT slots.*, w.e FROM slots, unnest(CAST(json_extract(slots.slot, '$.weather') AS JSON[])) AS w(e))
+SELECT {_s('$.dt_txt', 'string')} AS dt_txt, {_s('$.dt', 'BIGINT')} AS dt,
+       {_s('$.main.feels_like', 'DOUBLE')} AS feels_like, {_s('$.main.grnd_level', 'INTEGER')} AS grnd_level,
+       {_s('$.main.humidity', 'INTEGER')} AS humidity, {_s('$.main.pressure', 'INTEGER')} AS pressure,
+       {_s('$.main.sea_level', 'INTEGER')} AS sea_level, {_s('$.main.temp', 'DOUBLE')} AS temp,
+       {_s('$.main.temp_kf', 'DOUBLE')} AS temp_kf, {_s('$.main.temp_max', 'DOUBLE')} AS temp_max,
+       {_s('$.main.temp_min', 'DOUBLE')} AS temp_min, {_s('$.pop', 'DOUBLE')} AS pop,
+       CASE WHEN json_extract(slot, '$.rain') IS NULL OR json_type(slot, '$.rain') = 'NULL' THEN NULL
+            ELSE struct_pack("3h" := CAST(json_extract(json_extract(slot, '$.rain'), '$."3h"') AS DOUBLE)) END AS rain,
+       {_s('$.sys.pod', 'string')} AS sys_pod, {_s('$.visibility', 'INTEGER')} AS visibility,
+       {_s('$.clouds.all', 'INTEGER')} AS clouds, {_s('$.wind.deg', 'INTEGER')} AS deg,
+       {_s('$.wind.gust', 'DOUBLE')} AS gust, {_s('$.wind.speed', 'DOUBLE')} AS speed,
+       {_s('$.description', 'string', 'e')} AS description, {_s('$.icon', 'string', 'e')} AS icon,
+       {_s('$.id', 'INTEGER', 'e')} AS id, {_s('$.main', 'string', 'e')} AS main,
+       struct_pack(lat := {_s('$.city.coord.lat', 'DOUBLE', 'body')}, lon := {_s('$.city.coord.lon', 'DOUBLE', 'body')}) AS coord,
+       {_s('$.city.country', 'string', 'body')} AS country, {_s('$.city.id', 'BIGINT', 'body')} AS city_id,
+       {_s('$.city.name', 'string', 'body')} AS name, {_s('$.city.population', 'BIGINT', 'body')} AS population,
+       {_s('$.city.sunrise', 'BIGINT', 'body')} AS sunrise, {_s('$.city.sunset', 'BIGINT', 'body')} AS sunset,
+       {_s('$.city.timezone', 'INTEGER', 'body')} AS timezone, fetched_at AS issued_at, ingest_date
+FROM conds
+"""
+
+STREAM_FORECAST_HISTORY_SQL = f"""
+SELECT city_id, name, issued_at, dt, dt_txt, id, main, temp, temp_max, temp_min, humidity, ingest_date
+FROM ({LOAD_FORECAST_HISTORY_SQL})
+"""

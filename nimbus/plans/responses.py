@@ -250,3 +250,96 @@ SELECT ingest_date, sum(copies) AS rows, count(*) AS responses, sum(copies) - co
        count(CASE WHEN lateness >= 1 THEN 1 END) AS late, CAST(max(lateness) AS INTEGER) AS max_lateness_days
 FROM r GROUP BY ingest_date
 """
+
+
+def _json_checks() -> str:
+    """DuckDB predicates: every present field of a current body fits its declared type."""
+    ints = ["$.cod", "$.timezone", "$.visibility", "$.main.humidity", "$.main.pressure", "$.clouds.all", "$.wind.deg", "$.sys.id"]
+    longs = ["$.id", "$.dt", "$.sys.sunrise", "$.sys.sunset"]
+    nums = ["$.coord.lon", "$.coord.lat", "$.main.temp", "$.main.feels_like", "$.main.temp_min", "$.main.temp_max", "$.wind.speed"]
+    texts = ["$.name", "$.base", "$.sys.country"]
+    objects = ["$.coord", "$.main", "$.clouds", "$.wind", "$.sys"]
+    parts = []
+    for p in ints:
+        parts.append(
+            f"coalesce(json_type(body, '{p}') = 'NULL' OR (json_type(body, '{p}') IN ('UBIGINT', 'BIGINT') "
+            f"AND CAST(json_extract(body, '{p}') AS HUGEINT) BETWEEN -2147483648 AND 2147483647), true)"
+        )
+    for p in longs:
+        parts.append(f"coalesce(json_type(body, '{p}') IN ('UBIGINT', 'BIGINT', 'NULL'), true)")
+    for p in nums:
+        parts.append(f"coalesce(json_type(body, '{p}') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'NULL'), true)")
+    for p in texts:
+        parts.append(f"coalesce(json_type(body, '{p}') IN ('VARCHAR', 'NULL'), true)")
+    for p in objects:
+        parts.append(f"coalesce(json_type(body, '{p}') IN ('OBJECT', 'NULL'), true)")
+    parts.append("coalesce(json_type(body, '$.weather') IN ('ARRAY', 'NULL'), true)")
+    parts.append(
+        "coalesce(list_bool_and(list_transform(CAST(json_extract(body, '$.weather[*]') AS JSON[]), "
+        "lambda e: json_type(e) = 'OBJECT' AND coalesce(json_type(e, '$.id') = 'NULL' OR (json_type(e, '$.id') IN ('UBIGINT', 'BIGINT') "
+        "AND CAST(json_extract(e, '$.id') AS HUGEINT) BETWEEN -2147483648 AND 2147483647), true) "
+        "AND coalesce(json_type(e, '$.main') IN ('VARCHAR', 'NULL'), true) "
+        "AND coalesce(json_type(e, '$.description') IN ('VARCHAR', 'NULL'), true) "
+        "AND coalesce(json_type(e, '$.icon') IN ('VARCHAR', 'NULL'), true))), true)"
+    )
+    return "\n    AND ".join(parts)
+
+
+WELL_FORMED_SQL = f"""(CASE WHEN json_valid(body) AND regexp_matches(body, '^\\s*\\{{.*\\}}\\s*$', 's')
+    THEN json_type(body) = 'OBJECT' AND {_json_checks()} ELSE false END)"""
+
+ROUTE_RESPONSES_SQL = f"""
+SELECT response_id, location_id, status, fetched_at,
+       CASE WHEN status = 200 AND coalesce({WELL_FORMED_SQL}, false) THEN 'accepted' ELSE 'rejected' END AS outcome,
+       CASE WHEN status IS NULL THEN 'no_response'
+            WHEN status <> 200 THEN 'http_' || CAST(status AS VARCHAR)
+            WHEN NOT coalesce({WELL_FORMED_SQL}, false) THEN 'malformed' END AS reason
+FROM current_responses
+"""
+
+ACCEPTED_CURRENT_SQL = f"""
+acc AS (SELECT * FROM current_responses WHERE status = 200 AND coalesce({WELL_FORMED_SQL}, false)),
+cond AS (SELECT acc.*, w.e FROM acc, unnest(CAST(json_extract(acc.body, '$.weather') AS JSON[])) AS w(e))
+"""
+
+
+def _j(path, t, src="body"):
+    if t == "string":
+        return f"json_extract_string({src}, '{path}')"
+    return f"CAST(json_extract({src}, '{path}') AS {t})"
+
+
+FLAT_CURRENT_SELECT = ",\n       ".join(
+    [
+        f"{_j('$.name', 'string')} AS name",
+        f"{_j('$.main.temp', 'DOUBLE')} AS temp",
+        f"{_j('$.main.temp_max', 'DOUBLE')} AS temp_max",
+        f"{_j('$.main.temp_min', 'DOUBLE')} AS temp_min",
+        f"{_j('$.clouds.all', 'INTEGER')} AS clouds",
+        f"{_j('$.cod', 'INTEGER')} AS cod",
+        f"{_j('$.dt', 'BIGINT')} AS dt",
+        f"{_j('$.timezone', 'INTEGER')} AS timezone",
+        f"{_j('$.main.feels_like', 'DOUBLE')} AS main_feels_like",
+        f"{_j('$.main.humidity', 'INTEGER')} AS humidity",
+        f"{_j('$.main.pressure', 'INTEGER')} AS pressure",
+        f"{_j('$.sys.country', 'string')} AS country",
+        f"{_j('$.sys.sunrise', 'BIGINT')} AS sunrise",
+        f"{_j('$.sys.sunset', 'BIGINT')} AS sunset",
+        f"{_j('$.wind.deg', 'INTEGER')} AS deg",
+        f"{_j('$.wind.speed', 'DOUBLE')} AS speed",
+        f"{_j('$.id', 'BIGINT')} AS id",
+        f"{_j('$.main', 'string', 'e')} AS main",
+        f"{_j('$.description', 'string', 'e')} AS description",
+        f"{_j('$.icon', 'string', 'e')} AS icon",
+        f"{_j('$.id', 'INTEGER', 'e')} AS weather_id",
+        f"{_j('$.visibility', 'INTEGER')} AS visibility",
+        f"{_j('$.coord.lon', 'DOUBLE')} AS lon",
+        f"{_j('$.coord.lat', 'DOUBLE')} AS lat",
+    ]
+)
+
+FLATTEN_CURRENT_SQL = f"""
+WITH {ACCEPTED_CURRENT_SQL}
+SELECT {FLAT_CURRENT_SELECT}, fetched_at, ingest_date
+FROM cond
+"""

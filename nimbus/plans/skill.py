@@ -62,7 +62,10 @@ def forecast_bias_by_city(history: DataFrame, raw: DataFrame) -> DataFrame:
 
 def rain_forecast_hits(history: DataFrame, raw: DataFrame, wet_groups=P.WET_GROUPS) -> DataFrame:
     """Per city: forecast wet slots against observed wet readings (hits, misses, false alarms, dry)."""
-    wet = lambda: F.coalesce(F.col("main").isin(list(wet_groups)), F.lit(False)).cast("int")
+
+    def wet():
+        return F.coalesce(F.col("main").isin(list(wet_groups)), F.lit(False)).cast("int")
+
     slots = history.groupBy("city_id", "issued_at", "dt").agg(F.max(wet()).alias("f_wet"))
     obs = (
         raw.where(F.col("id").isNotNull() & F.col("dt").isNotNull())

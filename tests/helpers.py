@@ -7,6 +7,7 @@ import os
 import duckdb
 import numpy as np
 import pandas as pd
+from pyspark.sql import Row
 
 TABLES = ("locations", "current_responses", "forecast_responses", "forecast_history", "current_raw")
 
@@ -25,6 +26,10 @@ def _norm(v):
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else v
+    if isinstance(v, Row):
+        v = v.asDict(recursive=True)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if isinstance(v, np.ndarray):
         return tuple(_norm(x) for x in v.tolist())
     if isinstance(v, (list, tuple)):
