@@ -18,3 +18,10 @@ SPLIT_DATE = _dt.date(2025, 12, 1)
 
 # Condition groups that count as a wet reading or slot.
 WET_GROUPS = ("Rain", "Drizzle", "Thunderstorm")
+
+
+def fill_sql(text: str, **values) -> str:
+    """Put parameter values into the ``{name}`` placeholders of a SQL text; other braces stay."""
+    for name, value in values.items():
+        text = text.replace("{" + name + "}", str(value))
+    return text
