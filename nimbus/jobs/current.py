@@ -105,18 +105,17 @@ def read_export(spark: SparkSession, uri: str) -> DataFrame:
 def repair_raw_table(spark: SparkSession, uri: str) -> DataFrame:
     """Deduplicate the raw table at ``uri`` in place: one row per (id, dt, weather_id), latest fetch kept."""
     raw = spark.read.parquet(uri)
-    repaired = dedupe_raw_readings(raw).checkpoint(eager=True)
+    repaired = dedupe_raw_readings(raw, columns=raw.columns).checkpoint(eager=True)
     repaired.write.mode("overwrite").parquet(uri)
     return spark.read.parquet(uri)
 
 
-def append_raw_batch(batch: DataFrame, uri: str) -> None:
-    """Append one landing day's readings, with only the optional fields its bodies carry.
+def append_raw_batch(rows: DataFrame, uri: str) -> None:
+    """Append one landing day's readings (``current_with_new_fields`` rows) with only the optional fields present.
 
     Columns that no body of the batch has are left out of its files, so the
     table schema widens only when the provider starts sending a field.
     """
-    rows = current_with_new_fields(batch)
     optional = ["sea_level", "grnd_level", "rain_1h"]
     present = rows.agg(*[F.count(c).alias(c) for c in optional]).first()
     rows = rows.drop(*[c for c in optional if not present[c]])
@@ -159,6 +158,39 @@ def stream_promote_current_job(spark, data_dir):
     )
 
 
+@job
+def reprocess_landing_days_job(spark, data_dir):
+    from nimbus.plans import params as P
+
+    layout = Layout(run_dir(spark, "reprocess"))
+    write_landing(read_table(spark, data_dir, "current_responses"), layout.landing)
+    promote_incremental(spark, layout)
+    trusted = reprocess_landing_days(spark, layout, P.REPROCESS_DAYS)
+    return trusted.select("id", "date_hour", "weather_id", "city", "temp", "humidity", "main_weather", "fetched_at")
+
+
+@job
+def stream_fetch_status_job(spark, data_dir):
+    from nimbus.streaming.monitors import start_fetch_status
+
+    layout = Layout(run_dir(spark, "fetch-status"))
+    write_landing(read_table(spark, data_dir, "current_responses"), layout.landing)
+    start_fetch_status(spark, layout, max_files_per_trigger=32).awaitTermination()
+    return spark.read.parquet(layout.table("fetch_status")).select(
+        "location_id", "responses", "failures", "last_status", "last_fetched_at"
+    )
+
+
+@job
+def stream_hourly_city_means_job(spark, data_dir):
+    from nimbus.streaming.monitors import start_hourly_means
+
+    layout = Layout(run_dir(spark, "hourly-means"))
+    write_landing(read_table(spark, data_dir, "current_responses"), layout.landing)
+    start_hourly_means(spark, layout, max_files_per_trigger=32).awaitTermination()
+    return spark.read.parquet(layout.table("hourly_city_means")).select("id", "hour_start", "readings", "mean_temp")
+
+
 @job
 def curate_trusted_job(spark, data_dir):
     uri = f"{run_dir(spark, 'trusted')}/trusted"
@@ -237,3 +269,26 @@ FROM ({PROMOTE_INCREMENTAL_SQL})
 LAND_CURRENT_SQL = """
 SELECT response_id, location_id, city, state, country, status, body, fetched_at, ingest_date FROM current_responses
 """
+
+REPROCESS_LANDING_DAYS_SQL = f"""
+SELECT id, date_hour, weather_id, city, temp, humidity, main_weather, fetched_at
+FROM ({PROMOTE_INCREMENTAL_SQL})
+"""
+
+STREAM_FETCH_STATUS_SQL = """
+WITH r AS (SELECT response_id, any_value(location_id) AS location_id, any_value(status) AS status,
+                  any_value(fetched_at) AS fetched_at
+           FROM current_responses GROUP BY response_id)
+SELECT location_id, count(*) AS responses, count(CASE WHEN status IS NULL OR status <> 200 THEN 1 END) AS failures,
+       arg_max({'s': status}, (fetched_at, response_id)).s AS last_status, max(fetched_at) AS last_fetched_at
+FROM r GROUP BY location_id
+"""
+
+STREAM_HOURLY_CITY_MEANS_SQL = f"""
+WITH {ACCEPTED_CURRENT_SQL},
+r AS (SELECT DISTINCT CAST(json_extract(body, '$.id') AS BIGINT) AS id, CAST(json_extract(body, '$.dt') AS BIGINT) AS dt,
+             CAST(json_extract(body, '$.main.temp') AS DOUBLE) AS temp FROM acc)
+SELECT id, make_timestamp(CAST(floor(dt / 3600) * 3600 AS BIGINT) * 1000000) AS hour_start, count(*) AS readings,
+       avg(temp) AS mean_temp
+FROM r GROUP BY id, hour_start
+"""

@@ -16,6 +16,9 @@ AS_OF = _dt.datetime(2025, 12, 20, 12, 0, tzinfo=_dt.timezone.utc)
 # First slot date that a forecast correction is applied to (earlier slots train it).
 SPLIT_DATE = _dt.date(2025, 12, 1)
 
+# Landing days that the backfill job parses again.
+REPROCESS_DAYS = (_dt.date(2025, 10, 15), _dt.date(2025, 11, 20), _dt.date(2025, 12, 5))
+
 # Condition groups that count as a wet reading or slot.
 WET_GROUPS = ("Rain", "Drizzle", "Thunderstorm")
 

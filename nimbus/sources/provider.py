@@ -30,8 +30,9 @@ ENDPOINTS = {
     "forecast": "https://api.openweathermap.org/data/2.5/forecast",
 }
 
-# A transport takes (url, params, timeout seconds) and returns (status, body);
-# (None, None) means no response came.
+# A transport takes (url, params, timeout seconds, request row) and returns
+# (status, body); (None, None) means no response came. The request row lets a
+# transport route or record by list entry; the HTTP transport ignores it.
 Transport = Callable[[str, dict, float], tuple]
 
 RETRY_STATUSES = {429, 500, 502, 503, 504}
@@ -43,7 +44,7 @@ class HttpTransport:
     def __init__(self, key_env: str = "WEATHER_API_KEY"):
         self.key_env = key_env
 
-    def __call__(self, url: str, params: dict, timeout: float):
+    def __call__(self, url: str, params: dict, timeout: float, record=None):
         query = dict(params)
         query["appid"] = os.environ.get(self.key_env, "")
         full = f"{url}?{urllib.parse.urlencode(query)}"
@@ -71,7 +72,7 @@ def _fetch_partition(feed: str, transport: Transport, timeout: float, retries: i
                 params = {"q": rec.query, "units": REQUEST_UNITS, "lang": REQUEST_LANG}
                 status, body = None, None
                 for attempt in range(retries + 1):
-                    status, body = transport(url, params, timeout)
+                    status, body = transport(url, params, timeout, rec)
                     if status is not None and status not in RETRY_STATUSES:
                         break
                     if attempt < retries:
@@ -106,15 +107,12 @@ def fetch_responses(
     retries: int = 1,
     backoff: float = 1.0,
 ) -> DataFrame:
-    """One response row per list entry for ``feed`` ('current' or 'forecast')."""
+    """One response row per list entry for ``feed`` ('current' or 'forecast').
+
+    Extra columns of ``locations`` travel with the request row to the transport.
+    """
     transport = transport or HttpTransport()
-    requests = locations.select(
-        "location_id",
-        "city",
-        "state",
-        "country",
-        request_query("city", "state", "country").alias("query"),
-    )
+    requests = locations.withColumn("query", request_query("city", "state", "country"))
     if partitions:
         requests = requests.repartition(partitions)
     return requests.mapInPandas(_fetch_partition(feed, transport, timeout, retries, backoff), schema=RESPONSES)
