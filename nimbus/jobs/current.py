@@ -89,7 +89,7 @@ def export_trusted_json(raw: DataFrame, uri: str) -> None:
         *[ts_text(c).alias(c) if c in ("date_hour", "sunrise", "sunset") else F.col(c) for c in TRUSTED_COLUMNS],
         utc_date_of_ts("date_hour").alias("date"),
     )
-    doc.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").json(uri)
+    doc.hint("rebalance", "date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").json(uri)
 
 
 def read_export(spark: SparkSession, uri: str) -> DataFrame:

@@ -4,7 +4,7 @@ Each probe row (a forecast slot) is matched with the reference row (an
 observation) of the same key whose time is nearest, within ``tolerance``
 seconds; on equal distance the earlier reference wins.
 
-Both sides are bucketed by time (one day by default) and unioned; a window
+Both sides are bucketed by time (six hours by default) and unioned; a window
 over ``(key, bucket)`` ordered by time finds, for each probe, the last
 reference at or before it and the first one after it. References within
 ``tolerance`` of a bucket edge are copied into the neighbouring bucket, so the
@@ -17,7 +17,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DAY = 86400
+# Bucket width in seconds; it must be at least the match tolerance. Six hours
+# copies at most half of the references into a neighbouring bucket.
+BUCKET = 6 * 3600
 
 
 def nearest_match(
@@ -29,7 +31,7 @@ def nearest_match(
     ref_t: str,
     ref_values,
     tolerance: int = 5400,
-    bucket: int = DAY,
+    bucket: int = BUCKET,
 ) -> DataFrame:
     """Probe rows with ``match_t`` and ``match_<v>`` of their nearest reference; unmatched probes dropped.
 

@@ -13,10 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DAY = 86400
+# Width of a time bucket in seconds. One hour keeps even a key that holds a
+# large share of all rows spread over many tasks, while the per-bucket edge
+# table stays small (one row per key and hour with data).
+BUCKET = 3600
 
 
-def with_neighbour(df: DataFrame, keys, t: str, values=(), direction: str = "next", bucket: int = DAY) -> DataFrame:
+def with_neighbour(df: DataFrame, keys, t: str, values=(), direction: str = "next", bucket: int = BUCKET) -> DataFrame:
     """Add ``<direction>_<t>`` and ``<direction>_<v>`` for each value: the adjacent row in ``t`` order.
 
     ``t`` must be unique within a key (aggregate duplicates first). The last
