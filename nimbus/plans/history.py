@@ -184,8 +184,10 @@ def city_weather_profile(h: DataFrame, start, end) -> DataFrame:
         "city_id", "name", "issued_at", "temp", "humidity", "main", utc_date("dt").alias("date")
     )
     # Collapse to (city, date) first so the distinct-day counts are plain counts.
+    # Names come from the small distinct (city, name) set, so the large
+    # aggregates carry no text and stay hash-based.
+    names = rows.select("city_id", "name").distinct().groupBy("city_id").agg(F.min("name").alias("name"))
     per_day = rows.groupBy("city_id", "date").agg(
-        F.min("name").alias("name"),
         F.count(F.lit(1)).alias("rows"),
         F.sum(exact("temp")).alias("temp_sum"),
         F.count("temp").alias("temp_n"),
@@ -195,14 +197,13 @@ def city_weather_profile(h: DataFrame, start, end) -> DataFrame:
     )
     issues = rows.groupBy("city_id").agg(F.count_distinct("issued_at").alias("forecasts"))
     per_city = per_day.groupBy("city_id").agg(
-        F.min("name").alias("name"),
         F.sum("rows").alias("rows"),
         rounded_ratio(F.sum("temp_sum"), F.sum("temp_n"), 2).alias("mean_temp"),
         rounded_ratio(F.sum("hum_sum"), F.sum("hum_n"), 2).alias("mean_humidity"),
         F.count(F.lit(1)).alias("days"),
         (F.sum(F.coalesce("rainy", F.lit(0))) / F.count(F.lit(1))).alias("rainy_day_share"),
     )
-    return per_city.join(issues, "city_id").select(
+    return per_city.join(issues, "city_id").join(names, "city_id").select(
         "city_id", "name", "rows", "forecasts", "mean_temp", "mean_humidity", "days", "rainy_day_share"
     )
 

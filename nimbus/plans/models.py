@@ -38,14 +38,14 @@ def city_climate(raw: DataFrame, wet_groups=P.WET_GROUPS) -> DataFrame:
         F.avg("temp").alias("temp"),
         F.avg("humidity").alias("humidity"),
         F.max(is_wet(wet_groups).cast("int")).alias("wet"),
-        F.min("name").alias("name"),
     )
-    return readings.groupBy("id").agg(
-        F.min("name").alias("name"),
+    names = valid(raw).select("id", "name").distinct().groupBy("id").agg(F.min("name").alias("name"))
+    climate = readings.groupBy("id").agg(
         F.avg("temp").alias("mean_temp"),
         F.avg("humidity").alias("mean_humidity"),
         F.avg("wet").alias("rain_frequency"),
     )
+    return climate.join(names, "id", "left").select("id", "name", *CLIMATE_FEATURES)
 
 
 def climate_clusters(raw: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:

@@ -71,9 +71,7 @@ def observed_daily_summary(raw: DataFrame, wet_groups=P.WET_GROUPS) -> DataFrame
 
 
 def _city_day_max(raw: DataFrame) -> DataFrame:
-    return valid(raw).groupBy("id", utc_date("dt").alias("date")).agg(
-        F.max("temp_max").alias("max_temp"), F.min("name").alias("name")
-    )
+    return valid(raw).groupBy("id", utc_date("dt").alias("date")).agg(F.max("temp_max").alias("max_temp"))
 
 
 def hot_day_counts(raw: DataFrame, threshold: float = 30.0) -> DataFrame:
@@ -92,8 +90,20 @@ def hottest_days_top_k(raw: DataFrame, k: int = 10) -> DataFrame:
         .orderBy(F.col("max_temp").desc(), "id", "date")
         .limit(k)
     )
+    # Names are looked up for the k winning city-days only.
+    names = (
+        valid(raw)
+        .where(F.col("name").isNotNull())
+        .select("id", utc_date("dt").alias("date"), "name")
+        .join(top.select("id", "date"), ["id", "date"], "left_semi")
+        .distinct()
+        .groupBy("id", "date")
+        .agg(F.min("name").alias("name"))
+    )
     w = Window.orderBy(F.col("max_temp").desc(), "id", "date")
-    return top.select(F.row_number().over(w).cast("int").alias("rank"), "id", "name", "date", "max_temp")
+    return top.join(names, ["id", "date"], "left").select(
+        F.row_number().over(w).cast("int").alias("rank"), "id", "name", "date", "max_temp"
+    )
 
 
 def temp_humidity_correlation(raw: DataFrame) -> DataFrame:

@@ -116,11 +116,14 @@ def landing_audit(responses: DataFrame) -> DataFrame:
 
 
 def _object_paths(responses: DataFrame) -> DataFrame:
+    # A body that is not one JSON object gets a null list. explode_outer keeps
+    # the optimizer from inferring a filter on the list below the UDF, which
+    # would evaluate the UDF twice; the null rows are dropped afterwards.
     return (
         responses.where(F.col("status") == 200)
         .select("fetched_at", json_paths("body").alias("paths"))
-        .where(F.col("paths").isNotNull())
-        .select("fetched_at", F.explode("paths").alias("p"))
+        .select("fetched_at", F.explode_outer("paths").alias("p"))
+        .where(F.col("p").isNotNull())
     )
 
 
