@@ -50,9 +50,8 @@ def _s(path, t, src="slot"):
     return f"CAST(json_extract({src}, '{path}') AS {t})"
 
 
-LOAD_FORECAST_HISTORY_SQL = f"""
-WITH r AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY response_id) AS rn FROM forecast_responses) WHERE rn = 1),
-acc AS (SELECT * FROM r WHERE status = 200
+_FORECAST_FLAT_SQL = f"""
+WITH acc AS (SELECT * FROM r WHERE status = 200
         AND (CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END)),
 slots AS (SELECT acc.*, s.slot FROM acc, unnest(CAST(json_extract(acc.body, '$.list') AS JSON[])) AS s(slot)),
 conds AS (SELECT slots.*, w.e FROM slots, unnest(CAST(json_extract(slots.slot, '$.weather') AS JSON[])) AS w(e))
@@ -77,6 +76,18 @@ SELECT {_s('$.dt_txt', 'string')} AS dt_txt, {_s('$.dt', 'BIGINT')} AS dt,
 FROM conds
 """
 
+LOAD_FORECAST_HISTORY_SQL = _FORECAST_FLAT_SQL.replace(
+    "FROM r WHERE status = 200",
+    "FROM (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY response_id) AS rn FROM forecast_responses) "
+    "WHERE rn = 1) WHERE status = 200",
+)
+
+FLATTEN_FORECAST_SQL = (
+    "SELECT * EXCLUDE (ingest_date) FROM ("
+    + _FORECAST_FLAT_SQL.replace("FROM r WHERE status = 200", "FROM forecast_responses WHERE status = 200")
+    + ")"
+)
+
 STREAM_FORECAST_HISTORY_SQL = f"""
 SELECT city_id, name, issued_at, dt, dt_txt, id, main, temp, temp_max, temp_min, humidity, ingest_date
 FROM ({LOAD_FORECAST_HISTORY_SQL})

@@ -59,8 +59,18 @@ def with_route(responses: DataFrame, schema=CURRENT_BODY) -> DataFrame:
 
 
 def accepted(responses: DataFrame, schema=CURRENT_BODY) -> DataFrame:
-    """Accepted responses with their parsed ``doc``."""
-    return with_route(responses, schema).where(F.col("outcome") == "accepted")
+    """Accepted responses with their parsed ``doc``; each body is parsed once.
+
+    The accepted document leaves through a one-element ``explode_outer`` and
+    the filter tests that generated column. A plain filter on the parse result
+    would be pushed below the parsing projection and parse every body again.
+    """
+    parsed = with_doc(responses, schema)
+    ok = (F.col("status") == 200) & F.col("well_formed")
+    return (
+        parsed.select(*responses.columns, F.explode_outer(F.when(ok, F.array(F.col("doc")))).alias("doc"))
+        .where(F.col("doc").isNotNull())
+    )
 
 
 def rejected(responses: DataFrame, schema=CURRENT_BODY) -> DataFrame:

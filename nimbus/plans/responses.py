@@ -346,3 +346,57 @@ WITH {ACCEPTED_CURRENT_SQL}
 SELECT {FLAT_CURRENT_SELECT}, fetched_at, ingest_date
 FROM cond
 """
+
+CURRENT_CONDITIONS_SQL = f"""
+WITH {ACCEPTED_CURRENT_SQL},
+a AS (SELECT *, CAST(json_extract(body, '$.id') AS BIGINT) AS bid FROM acc WHERE fetched_at <= to_timestamp({{as_of}})),
+l AS (SELECT bid, arg_max(response_id, (fetched_at, response_id)) AS rid FROM a WHERE bid IS NOT NULL GROUP BY bid),
+w AS (SELECT * FROM (SELECT a.*, row_number() OVER (PARTITION BY a.response_id) AS k FROM a JOIN l ON a.response_id = l.rid)
+      WHERE k = 1)
+SELECT bid AS id, json_extract_string(body, '$.name') AS name,
+       make_timestamp(CAST(json_extract(body, '$.dt') AS BIGINT) * 1000000) AS dt,
+       CAST(json_extract(body, '$.main.temp') AS DOUBLE) AS temp,
+       CAST(json_extract(body, '$.main.temp_max') AS DOUBLE) AS temp_max,
+       CAST(json_extract(body, '$.main.temp_min') AS DOUBLE) AS temp_min,
+       json_extract_string(e, '$.main') AS main
+FROM w, unnest(CAST(json_extract(body, '$.weather') AS JSON[])) AS u(e)
+"""
+
+LOCATION_RESOLUTION_SQL = f"""
+WITH {ACCEPTED_CURRENT_SQL},
+a AS (SELECT location_id, response_id, CAST(json_extract(body, '$.id') AS BIGINT) AS bid,
+             json_extract_string(body, '$.name') AS nm FROM acc)
+SELECT location_id, count(DISTINCT response_id) AS responses, list_sort(list(DISTINCT bid)) AS city_ids,
+       list_sort(list(DISTINCT nm) FILTER (WHERE nm IS NOT NULL)) AS names, bool_or(bid <> location_id) AS mismatch
+FROM a WHERE bid IS NOT NULL GROUP BY location_id
+"""
+
+FLATTEN_CURRENT_OUTER_SQL = f"""
+WITH {ACCEPTED_CURRENT_SQL},
+x AS (SELECT acc.*, coalesce(CAST(json_extract(body, '$.weather') AS JSON[]), []) AS l FROM acc)
+SELECT response_id, CAST(json_extract(body, '$.id') AS BIGINT) AS id, CAST(json_extract(body, '$.dt') AS BIGINT) AS dt,
+       CAST(json_extract(body, '$.main.temp') AS DOUBLE) AS temp,
+       CAST(json_extract(body, '$.main.humidity') AS INTEGER) AS humidity,
+       CAST(i AS INTEGER) AS condition_pos,
+       json_extract_string(l[i + 1], '$.main') AS main,
+       CAST(json_extract(l[i + 1], '$.id') AS INTEGER) AS weather_id
+FROM x, unnest(CASE WHEN len(l) > 0 THEN range(len(l)) ELSE [NULL::BIGINT] END) AS u(i)
+"""
+
+FLATTEN_CURRENT_LIVE_SQL = f"""
+WITH {ACCEPTED_CURRENT_SQL}
+SELECT {_j('$.name', 'string')} AS name, {_j('$.id', 'BIGINT')} AS id, {_j('$.cod', 'INTEGER')} AS cod,
+       strftime(make_timestamp({_j('$.dt', 'BIGINT')} * 1000000), '%Y-%m-%d %H:%M:%S') AS dt,
+       {_j('$.timezone', 'INTEGER')} AS timezone, {_j('$.visibility', 'INTEGER')} AS visibility,
+       CASE WHEN json_extract(body, '$.coord') IS NULL OR json_type(body, '$.coord') = 'NULL' THEN NULL
+            ELSE struct_pack(lon := {_j('$.coord.lon', 'DOUBLE')}, lat := {_j('$.coord.lat', 'DOUBLE')}) END AS coord,
+       {_j('$.main.temp', 'DOUBLE')} AS temp, {_j('$.main.temp_max', 'DOUBLE')} AS temp_max,
+       {_j('$.main.temp_min', 'DOUBLE')} AS temp_min, {_j('$.main.feels_like', 'DOUBLE')} AS main_feels_like,
+       {_j('$.main.humidity', 'INTEGER')} AS humidity, {_j('$.main.pressure', 'INTEGER')} AS pressure,
+       {_j('$.clouds.all', 'INTEGER')} AS clouds, {_j('$.wind.deg', 'INTEGER')} AS deg,
+       {_j('$.wind.speed', 'DOUBLE')} AS speed, {_j('$.sys.country', 'string')} AS country,
+       {_j('$.sys.id', 'INTEGER')} AS sys_id, {_j('$.sys.sunrise', 'BIGINT')} AS sunrise,
+       {_j('$.sys.sunset', 'BIGINT')} AS sunset, {_j('$.main', 'string', 'e')} AS main,
+       {_j('$.icon', 'string', 'e')} AS icon, {_j('$.id', 'INTEGER', 'e')} AS weather_id
+FROM cond
+"""

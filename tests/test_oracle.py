@@ -50,6 +50,10 @@ CASES = [
     (observed, "hourly_gap_fill"),
     (responses, "route_responses"),
     (responses, "flatten_current"),
+    (responses, "flatten_current_outer"),
+    (responses, "flatten_current_live"),
+    (responses, "current_conditions"),
+    (responses, "location_resolution"),
     (responses, "fetch_health"),
     (responses, "failing_locations"),
     (responses, "landing_audit"),
@@ -75,6 +79,12 @@ CASES = [
 ]
 
 
+
+def test_flatten_forecast_matches_duckdb(spark, sf001):
+    got = responses.flatten_forecast_job(spark, sf001)
+    assert_same(got, duck(sf001, forecast.FLATTEN_FORECAST_SQL))
+
+
 @pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
 def test_matches_duckdb(spark, sf001, module, name):
     got = getattr(module, f"{name}_job")(spark, sf001)
