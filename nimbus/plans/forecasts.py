@@ -66,6 +66,31 @@ def pressure_drop_alerts(h: DataFrame, threshold: int = 3) -> DataFrame:
     )
 
 
+# Slots in a full 5-day forecast at 3-hour steps.
+FULL_FORECAST_SLOTS = 40
+
+
+def forecast_slot_coverage(h: DataFrame) -> DataFrame:
+    """Per issued forecast (city, issue time): slots it holds, the span they cover, and whether it is short.
+
+    A forecast is short when it holds fewer than the 40 slots of a full
+    5-day forecast; ``lead_hours_first`` is how far ahead its first slot lies.
+    """
+    slots = h.select("city_id", "issued_at", "dt").distinct()
+    per_issue = slots.groupBy("city_id", "issued_at").agg(
+        F.count(F.lit(1)).alias("slots"), F.min("dt").alias("first_dt"), F.max("dt").alias("last_dt")
+    )
+    return per_issue.select(
+        "city_id",
+        "issued_at",
+        "slots",
+        F.timestamp_seconds("first_dt").alias("first_slot"),
+        F.timestamp_seconds("last_dt").alias("last_slot"),
+        ((F.col("first_dt") - F.unix_micros("issued_at") / 1e6) / 3600.0).alias("lead_hours_first"),
+        (F.col("slots") < FULL_FORECAST_SLOTS).alias("short"),
+    )
+
+
 def _h(spark, data_dir):
     return read_table(spark, data_dir, "forecast_history")
 
@@ -85,6 +110,11 @@ def forecast_daily_precip_job(spark, data_dir):
     return forecast_daily_precip(_h(spark, data_dir))
 
 
+@job
+def forecast_slot_coverage_job(spark, data_dir):
+    return forecast_slot_coverage(_h(spark, data_dir))
+
+
 @job
 def pressure_drop_alerts_job(spark, data_dir):
     return pressure_drop_alerts(_h(spark, data_dir), 3)
@@ -122,3 +152,11 @@ SELECT city_id, issued_at, make_timestamp(dt * 1000000) AS dt, CAST(prev AS INTE
        CAST(p AS INTEGER) AS pressure, CAST(prev - p AS INTEGER) AS "drop"
 FROM w WHERE prev - p >= 3
 """
+
+FORECAST_SLOT_COVERAGE_SQL = """
+WITH s AS (SELECT DISTINCT city_id, issued_at, dt FROM forecast_history)
+SELECT city_id, issued_at, count(*) AS slots, make_timestamp(min(dt) * 1000000) AS first_slot,
+       make_timestamp(max(dt) * 1000000) AS last_slot, (min(dt) - epoch(issued_at)) / 3600.0 AS lead_hours_first,
+       count(*) < 40 AS short
+FROM s GROUP BY city_id, issued_at
+"""

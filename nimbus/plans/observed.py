@@ -324,6 +324,27 @@ def hourly_gap_fill(raw: DataFrame) -> DataFrame:
     return hours.select("id", F.timestamp_seconds("h").alias("hour"), est.alias("temp_est"), observed.alias("observed"))
 
 
+def feels_like_gap(raw: DataFrame) -> DataFrame:
+    """Per city and UTC day: how much warmer or colder it felt than it measured.
+
+    Readings are distinct (id, dt, temp, main_feels_like) with both values;
+    ``mean_gap`` is the exact mean of feels-like minus temp, rounded half away
+    from zero to 2 places, and ``max_gap`` the largest absolute gap.
+    """
+    readings = (
+        valid(raw)
+        .where(F.col("temp").isNotNull() & F.col("main_feels_like").isNotNull())
+        .select("id", "dt", "temp", "main_feels_like")
+        .distinct()
+        .withColumn("gap", exact("main_feels_like") - exact("temp"))
+    )
+    return readings.groupBy("id", utc_date("dt").alias("date")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        rounded_ratio(F.sum("gap"), F.count("gap"), 2).alias("mean_gap"),
+        F.max(F.abs("gap")).cast("double").alias("max_gap"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a data folder, with the default parameters.
 
@@ -412,6 +433,11 @@ def approx_cities_per_day_job(spark, data_dir):
     return approx_cities_per_day(_raw(spark, data_dir))
 
 
+@job
+def feels_like_gap_job(spark, data_dir):
+    return feels_like_gap(_raw(spark, data_dir))
+
+
 @job
 def hourly_gap_fill_job(spark, data_dir):
     return hourly_gap_fill(_raw(spark, data_dir))
@@ -563,3 +589,11 @@ SELECT id, make_timestamp(h * 1000000) AS hour,
        t0 = h AS observed
 FROM b
 """
+
+FEELS_LIKE_GAP_SQL = f"""
+WITH r AS (SELECT DISTINCT id, dt, temp, main_feels_like FROM {_V} AND temp IS NOT NULL AND main_feels_like IS NOT NULL)
+SELECT id, {_D} AS date, count(*) AS readings,
+       round(sum(round(main_feels_like * 100) - round(temp * 100)) / count(*)) / 100 AS mean_gap,
+       max(abs(round(main_feels_like * 100) - round(temp * 100))) / 100 AS max_gap
+FROM r GROUP BY id, date
+"""

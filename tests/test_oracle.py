@@ -48,6 +48,7 @@ CASES = [
     (observed, "condition_frequency"),
     (observed, "observation_gaps"),
     (observed, "hourly_gap_fill"),
+    (observed, "feels_like_gap"),
     (responses, "route_responses"),
     (responses, "flatten_current"),
     (responses, "flatten_current_outer"),
@@ -64,6 +65,7 @@ CASES = [
     (forecasts, "forecast_revisions"),
     (forecasts, "forecast_daily_precip"),
     (forecasts, "pressure_drop_alerts"),
+    (forecasts, "forecast_slot_coverage"),
     (skill, "forecast_skill_by_lead"),
     (skill, "forecast_bias_by_city"),
     (skill, "rain_forecast_hits"),
