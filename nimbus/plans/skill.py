@@ -38,8 +38,8 @@ def temp_pairs(history: DataFrame, raw: DataFrame, tolerance: int = MATCH_TOLERA
         "dt",
         F.col("temp").alias("forecast_temp"),
         F.col("match_obs_temp").alias("observed_temp"),
-        ((F.col("dt") - F.unix_seconds("issued_at")) / 3600.0).alias("lead_hours"),
-        F.floor((F.col("dt") - F.unix_seconds("issued_at")) / DAY).cast("int").alias("lead_days"),
+        ((F.col("dt") * 1_000_000 - F.unix_micros("issued_at")) / 3.6e9).alias("lead_hours"),
+        F.floor((F.col("dt") * 1_000_000 - F.unix_micros("issued_at")) / (DAY * 1_000_000)).cast("int").alias("lead_days"),
     )
 
 
