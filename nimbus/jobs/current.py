@@ -17,7 +17,7 @@ from nimbus.operators.parse import with_route
 from nimbus.plans.responses import ACCEPTED_CURRENT_SQL, FLAT_CURRENT_SELECT
 from nimbus.schemas import TRUSTED_COLUMNS
 from nimbus.session import job
-from nimbus.sources.landing import read_landing, write_landing
+from nimbus.sources.landing import MAX_FILES_PER_TRIGGER, read_landing, write_landing
 from nimbus.sources.storage import append_table, overwrite_partitions, read_evolving, try_read
 from nimbus.sources.tables import read_table, run_dir
 from nimbus.streaming.promote import QUARANTINE_COLUMNS, TRUSTED_KEYS, TRUSTED_ORDER, start_promote, trusted_rows
@@ -33,7 +33,7 @@ def land(responses: DataFrame, layout: Layout) -> DataFrame:
     return read_landing(responses.sparkSession, layout.landing)
 
 
-def promote_incremental(spark: SparkSession, layout: Layout, max_files_per_trigger: int | None = None) -> DataFrame:
+def promote_incremental(spark: SparkSession, layout: Layout, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Process every response landed since the last run, then return the trusted table."""
     query = start_promote(spark, layout, max_files_per_trigger=max_files_per_trigger)
     query.awaitTermination()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from nimbus.jobs.layout import Layout
 from nimbus.schemas import FORECAST_COLUMNS
 from nimbus.session import job
-from nimbus.sources.landing import write_landing
+from nimbus.sources.landing import MAX_FILES_PER_TRIGGER, write_landing
 from nimbus.sources.storage import try_read
 from nimbus.sources.tables import read_table, run_dir
 from nimbus.streaming.forecast import start_forecast_history
@@ -15,7 +15,7 @@ from nimbus.streaming.forecast import start_forecast_history
 HISTORY_COLUMNS = FORECAST_COLUMNS + ["ingest_date"]
 
 
-def load_forecast_history(spark: SparkSession, layout: Layout, max_files_per_trigger: int | None = None) -> DataFrame:
+def load_forecast_history(spark: SparkSession, layout: Layout, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Load every forecast response landed since the last run; return the history table."""
     start_forecast_history(spark, layout, max_files_per_trigger=max_files_per_trigger).awaitTermination()
     history = try_read(spark, layout.history)

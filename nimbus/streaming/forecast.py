@@ -14,7 +14,7 @@ from nimbus.jobs.layout import Layout
 from nimbus.operators.flatten import flatten_accepted_forecast
 from nimbus.operators.parse import with_route
 from nimbus.schemas import FORECAST_BODY
-from nimbus.sources.landing import landing_stream
+from nimbus.sources.landing import MAX_FILES_PER_TRIGGER, landing_stream
 from nimbus.sources.storage import append_once
 from nimbus.streaming.promote import QUARANTINE_COLUMNS
 
@@ -30,7 +30,7 @@ def load_batch(batch: DataFrame, batch_id: int, layout: Layout) -> None:
         routed.unpersist()
 
 
-def start_forecast_history(spark, layout: Layout, trigger: dict | None = None, max_files_per_trigger: int | None = None):
+def start_forecast_history(spark, layout: Layout, trigger: dict | None = None, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER):
     """Start loading landed forecasts into the history table."""
     stream = landing_stream(spark, layout.forecast_landing, max_files_per_trigger).dropDuplicates(["response_id"])
     return (

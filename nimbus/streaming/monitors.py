@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from nimbus.functions.time import HOUR, utc_date_of_ts
 from nimbus.jobs.layout import Layout
 from nimbus.operators.parse import accepted
-from nimbus.sources.landing import landing_stream
+from nimbus.sources.landing import MAX_FILES_PER_TRIGGER, landing_stream
 from nimbus.sources.storage import merge_by_key
 
 
@@ -60,7 +60,7 @@ def _upsert(keys, uri, partition_by=None):
     return write
 
 
-def start_fetch_status(spark, layout: Layout, trigger: dict | None = None, max_files_per_trigger: int | None = None):
+def start_fetch_status(spark, layout: Layout, trigger: dict | None = None, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER):
     agg = fetch_status_stream(landing_stream(spark, layout.landing, max_files_per_trigger))
     return (
         agg.writeStream.outputMode("update")
@@ -71,7 +71,7 @@ def start_fetch_status(spark, layout: Layout, trigger: dict | None = None, max_f
     )
 
 
-def start_hourly_means(spark, layout: Layout, trigger: dict | None = None, max_files_per_trigger: int | None = None):
+def start_hourly_means(spark, layout: Layout, trigger: dict | None = None, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER):
     agg = hourly_means_stream(landing_stream(spark, layout.landing, max_files_per_trigger))
     return (
         agg.writeStream.outputMode("update")
