@@ -110,15 +110,26 @@ def repair_raw_table(spark: SparkSession, uri: str) -> DataFrame:
     return spark.read.parquet(uri)
 
 
-def append_raw_batch(rows: DataFrame, uri: str) -> None:
+OPTIONAL_FIELDS = ["sea_level", "grnd_level", "rain_1h"]
+
+
+def optional_fields_present(rows: DataFrame) -> dict:
+    """Per landing day, the optional fields that at least one of its bodies carries."""
+    counts = rows.groupBy("ingest_date").agg(*[F.count(c).alias(c) for c in OPTIONAL_FIELDS]).collect()
+    return {r["ingest_date"]: {c for c in OPTIONAL_FIELDS if r[c]} for r in counts}
+
+
+def append_raw_batch(rows: DataFrame, uri: str, present=None) -> None:
     """Append one landing day's readings (``current_with_new_fields`` rows) with only the optional fields present.
 
     Columns that no body of the batch has are left out of its files, so the
     table schema widens only when the provider starts sending a field.
+    ``present`` names those fields when already known.
     """
-    optional = ["sea_level", "grnd_level", "rain_1h"]
-    present = rows.agg(*[F.count(c).alias(c) for c in optional]).first()
-    rows = rows.drop(*[c for c in optional if not present[c]])
+    if present is None:
+        counts = rows.agg(*[F.count(c).alias(c) for c in OPTIONAL_FIELDS]).first()
+        present = {c for c in OPTIONAL_FIELDS if counts[c]}
+    rows = rows.drop(*[c for c in OPTIONAL_FIELDS if c not in present])
     append_table(rows, uri, partition_by="ingest_date")
 
 
