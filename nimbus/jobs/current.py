@@ -33,6 +33,26 @@ def land(responses: DataFrame, layout: Layout) -> DataFrame:
     return read_landing(responses.sparkSession, layout.landing)
 
 
+def load_raw(responses: DataFrame, layout: Layout) -> None:
+    """Parse responses once; append accepted readings to raw and rejected responses to the quarantine.
+
+    Both tables are grouped by landing day. Repeated input rows stay repeated.
+    """
+    routed = with_route(responses).persist()
+    try:
+        raw_rows = flatten_accepted_current(routed.where(F.col("outcome") == "accepted"), keep_response_id=True)
+        append_table(raw_rows, layout.raw, partition_by="ingest_date")
+        quarantine(routed, layout)
+    finally:
+        routed.unpersist()
+
+
+def quarantine(routed: DataFrame, layout: Layout) -> None:
+    """Append rejected responses, with their body and reason, to the quarantine table."""
+    rejected = routed.where(F.col("outcome") == "rejected").select(*QUARANTINE_COLUMNS)
+    append_table(rejected, layout.quarantine, partition_by="ingest_date")
+
+
 def promote_incremental(spark: SparkSession, layout: Layout, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Process every response landed since the last run, then return the trusted table."""
     query = start_promote(spark, layout, max_files_per_trigger=max_files_per_trigger)
@@ -146,6 +166,25 @@ def read_widened(spark: SparkSession, uri: str) -> DataFrame:
 # Jobs over a data folder; every run writes under a fresh folder of the shared folder.
 
 
+@job
+def flatten_current_job(spark, data_dir):
+    from nimbus.schemas import RAW_COLUMNS
+
+    layout = Layout(run_dir(spark, "raw"))
+    load_raw(read_table(spark, data_dir, "current_responses"), layout)
+    return spark.read.parquet(layout.raw).select(*[c for c, _ in RAW_COLUMNS], "fetched_at", "ingest_date")
+
+
+@job
+def route_responses_job(spark, data_dir):
+    from nimbus.operators.parse import route_responses
+
+    layout = Layout(run_dir(spark, "route"))
+    responses = read_table(spark, data_dir, "current_responses")
+    quarantine(with_route(responses), layout)
+    return route_responses(responses)
+
+
 @job
 def land_current_job(spark, data_dir):
     layout = Layout(run_dir(spark, "land-current"))

@@ -156,16 +156,6 @@ def _cur(spark, data_dir):
     return read_table(spark, data_dir, "current_responses")
 
 
-@job
-def route_responses_job(spark, data_dir):
-    return route_responses(_cur(spark, data_dir))
-
-
-@job
-def flatten_current_job(spark, data_dir):
-    return FL.flatten_current(_cur(spark, data_dir))
-
-
 @job
 def flatten_current_outer_job(spark, data_dir):
     return FL.flatten_current_outer(_cur(spark, data_dir))

@@ -49,8 +49,8 @@ CASES = [
     (observed, "observation_gaps"),
     (observed, "hourly_gap_fill"),
     (observed, "feels_like_gap"),
-    (responses, "route_responses"),
-    (responses, "flatten_current"),
+    (current, "route_responses"),
+    (current, "flatten_current"),
     (responses, "flatten_current_outer"),
     (responses, "flatten_current_live"),
     (responses, "current_conditions"),
@@ -87,19 +87,25 @@ def test_flatten_forecast_matches_duckdb(spark, sf001):
     assert_same(got, duck(sf001, forecast.FLATTEN_FORECAST_SQL))
 
 
+def _sql(module, name):
+    """The SQL twin sits beside the question's code; jobs that write reuse their question's twin."""
+    text = getattr(module, f"{name.upper()}_SQL", None)
+    return text if text is not None else getattr(responses, f"{name.upper()}_SQL")
+
+
 @pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
 def test_matches_duckdb(spark, sf001, module, name):
     got = getattr(module, f"{name}_job")(spark, sf001)
-    want = duck(sf001, P.fill_sql(getattr(module, f"{name.upper()}_SQL"), **PARAMS))
+    want = duck(sf001, P.fill_sql(_sql(module, name), **PARAMS))
     assert_same(got, want)
 
 
 @pytest.mark.parametrize(
     "module,name",
-    [(observed, "observation_gaps"), (observed, "hourly_gap_fill"), (responses, "route_responses"),
-     (responses, "flatten_current"), (skill, "forecast_skill_by_lead"), (current, "promote_incremental")],
+    [(observed, "observation_gaps"), (observed, "hourly_gap_fill"), (current, "route_responses"),
+     (current, "flatten_current"), (skill, "forecast_skill_by_lead"), (current, "promote_incremental")],
 )
 def test_matches_duckdb_on_odd_rows(spark, odd, module, name):
     got = getattr(module, f"{name}_job")(spark, odd)
-    want = duck(odd, P.fill_sql(getattr(module, f"{name.upper()}_SQL"), **PARAMS))
+    want = duck(odd, P.fill_sql(_sql(module, name), **PARAMS))
     assert_same(got, want)

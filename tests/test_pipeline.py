@@ -9,6 +9,7 @@ from nimbus.jobs import current as C
 from nimbus.jobs import forecast as FJ
 from nimbus.jobs.layout import Layout
 from nimbus.jobs.refined import publish_refined
+from nimbus.operators.flatten import flatten_current
 from nimbus.sources.landing import read_landing, write_landing
 from nimbus.sources.storage import publish_table
 from nimbus.sources.tables import read_table
@@ -121,3 +122,18 @@ def test_publish_refined_row_counts(spark, sf0001, scratch_dir):
     assert len(out) == 10
     assert out["daily_mean_temp"] == spark.table("daily_mean_temp").count()
     assert out["mean_high_low_cities"] == 1
+
+
+def test_load_raw_quarantines_rejected_with_body(spark, responses, scratch_dir):
+    from nimbus.operators.parse import route_responses
+
+    layout = Layout(scratch_dir)
+    C.load_raw(responses, layout)
+    q = spark.read.parquet(layout.quarantine)
+    routed = route_responses(responses)
+    assert q.count() == routed.where("outcome = 'rejected'").count()
+    assert q.where("reason IS NULL").count() == 0
+    assert q.where("status IS NOT NULL AND body IS NULL").count() == 0
+    reasons = {r.reason for r in q.select("reason").distinct().collect()}
+    assert reasons <= {"no_response", "malformed"} | {f"http_{s}" for s in (401, 404, 429, 500)}
+    assert spark.read.parquet(layout.raw).count() == flatten_current(responses).count()
