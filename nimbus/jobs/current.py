@@ -117,7 +117,7 @@ def read_export(spark: SparkSession, uri: str) -> DataFrame:
     lines = spark.read.text(uri).select(F.col("value").alias("json"))
     return lines.select(
         F.get_json_object("json", "$.id").cast("bigint").alias("id"),
-        F.to_timestamp(F.get_json_object("json", "$.date_hour"), "yyyy-MM-dd HH:mm:ss").alias("date_hour"),
+        F.to_timestamp(F.concat(F.get_json_object("json", "$.date_hour"), F.lit("Z")), "yyyy-MM-dd HH:mm:ssX").alias("date_hour"),
         "json",
     )
 

@@ -8,7 +8,7 @@ from nimbus.plans import history as H
 
 START, END = "2023-10-31T00:00:00", "2023-11-30T00:00:00"
 
-# name, dt_txt, temp, temp_max, temp_min, humidity, main
+# Forecast rows made up for the test: name, dt_txt, temp, temp_max, temp_min, humidity, main.
 GOLDEN = [
     ("Alfa", "2023-10-30 21:00:00", 40.0, 45.0, 25.0, 10, "Rain"),
     ("Alfa", "2023-10-31 00:00:00", 20.0, 22.0, 18.0, 80, "Rain"),

@@ -126,6 +126,7 @@ def test_payload_profile_matches_python(spark, sf001):
 def test_location_key_ignores_case_accents_and_spacing(spark, text):
     from nimbus.functions.text import location_key
 
+    # List entries made up for the test.
     df = spark.createDataFrame([(text, " sp", "BR")], "city string, state string, country string")
     assert df.select(location_key("city", "state", "country")).first()[0] == "sao paulo|sp|br"
 
@@ -135,6 +136,7 @@ def test_request_plan_leaves_out_empty_parts(spark):
 
     from nimbus.plans.locations import request_plan
 
+    # List entries made up for the test.
     rows = [(1, "  Rio  Claro ", None, "BR"), (2, "Lima", " ", "PE")]
     df = spark.createDataFrame(rows, "location_id bigint, city string, state string, country string")
     got = {r.location_id: (r.query, r.landing_key, r.units, r.lang) for r in request_plan(df, dt.date(2025, 1, 2)).collect()}
