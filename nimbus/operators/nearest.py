@@ -1,12 +1,12 @@
 """Nearest-in-time matching of two keyed series (an as-of join in both directions).
 
-Each probe row (a forecast slot) is matched with the reference row (an
+Each probe row (a forecast slot) is matched with the target row (an
 observation) of the same key whose time is nearest, within ``tolerance``
-seconds; on equal distance the earlier reference wins.
+seconds; on equal distance the earlier target wins.
 
 Both sides are bucketed by time (six hours by default) and unioned; a window
 over ``(key, bucket)`` ordered by time finds, for each probe, the last
-reference at or before it and the first one after it. References within
+target at or before it and the first one after it. Targets within
 ``tolerance`` of a bucket edge are copied into the neighbouring bucket, so the
 answer is exact while no task ever holds more than one key's bucket. The work
 is linear in the input: no candidate pairs are generated.
@@ -18,57 +18,57 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Bucket width in seconds; it must be at least the match tolerance. Six hours
-# copies at most half of the references into a neighbouring bucket.
+# copies at most half of the targets into a neighbouring bucket.
 BUCKET = 6 * 3600
 
 
 def nearest_match(
     probes: DataFrame,
-    refs: DataFrame,
+    targets: DataFrame,
     probe_key: str,
-    ref_key: str,
+    target_key: str,
     probe_t: str,
-    ref_t: str,
-    ref_values,
+    target_t: str,
+    target_values,
     tolerance: int = 5400,
     bucket: int = BUCKET,
 ) -> DataFrame:
-    """Probe rows with ``match_t`` and ``match_<v>`` of their nearest reference; unmatched probes dropped.
+    """Probe rows with ``match_t`` and ``match_<v>`` of their nearest target; unmatched probes dropped.
 
-    ``refs`` must hold one row per (key, time); resolve ties between
-    references at the same time beforehand.
+    ``targets`` must hold one row per (key, time); resolve ties between
+    targets at the same time beforehand.
     """
     if tolerance > bucket:
         raise ValueError("tolerance must not exceed the bucket width")
-    ref_values = list(ref_values)
+    target_values = list(target_values)
     probe_cols = probes.columns
 
     b = F.floor(F.col("_t") / bucket)
-    ref = refs.select(
-        F.col(ref_key).alias("_k"),
-        F.col(ref_t).alias("_t"),
-        F.struct(F.col(ref_t).alias("t"), *[F.col(v).alias(v) for v in ref_values]).alias("_ref"),
+    tgt = targets.select(
+        F.col(target_key).alias("_k"),
+        F.col(target_t).alias("_t"),
+        F.struct(F.col(target_t).alias("t"), *[F.col(v).alias(v) for v in target_values]).alias("_tgt"),
     ).withColumn("_b", b)
-    # Copies of references near a bucket edge, for the neighbouring bucket.
+    # Copies of targets near a bucket edge, for the neighbouring bucket.
     offset = F.col("_t") - F.col("_b") * bucket
     shifts = F.array(
         F.lit(0),
         F.when(offset < tolerance, F.lit(-1)),
         F.when(bucket - offset <= tolerance, F.lit(1)),
     )
-    ref = ref.select("_k", "_t", "_ref", "_b", F.explode(F.array_compact(shifts)).alias("_shift")).select(
-        "_k", "_t", "_ref", (F.col("_b") + F.col("_shift")).alias("_b")
+    tgt = tgt.select("_k", "_t", "_tgt", "_b", F.explode(F.array_compact(shifts)).alias("_shift")).select(
+        "_k", "_t", "_tgt", (F.col("_b") + F.col("_shift")).alias("_b")
     )
 
     probe_struct = F.struct(*[F.col(c) for c in probe_cols]).alias("_probe")
     probe = probes.select(F.col(probe_key).alias("_k"), F.col(probe_t).alias("_t"), probe_struct).withColumn("_b", b)
 
-    both = ref.select("_k", "_b", "_t", F.lit(0).alias("_kind"), "_ref", F.lit(None).cast(probe.schema["_probe"].dataType).alias("_probe")).unionByName(
-        probe.select("_k", "_b", "_t", F.lit(1).alias("_kind"), F.lit(None).cast(ref.schema["_ref"].dataType).alias("_ref"), "_probe")
+    both = tgt.select("_k", "_b", "_t", F.lit(0).alias("_kind"), "_tgt", F.lit(None).cast(probe.schema["_probe"].dataType).alias("_probe")).unionByName(
+        probe.select("_k", "_b", "_t", F.lit(1).alias("_kind"), F.lit(None).cast(tgt.schema["_tgt"].dataType).alias("_tgt"), "_probe")
     )
     order = Window.partitionBy("_k", "_b").orderBy("_t", "_kind")
-    before = F.last("_ref", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    after = F.first("_ref", ignorenulls=True).over(order.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    before = F.last("_tgt", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    after = F.first("_tgt", ignorenulls=True).over(order.rowsBetween(Window.currentRow, Window.unboundedFollowing))
     cand = both.select("_kind", "_t", "_probe", before.alias("_prev"), after.alias("_next")).where(F.col("_kind") == 1)
 
     d_prev = F.col("_t") - F.col("_prev.t")
@@ -80,6 +80,6 @@ def nearest_match(
     )
     return matched.select(
         *[F.col(f"_probe.{c}").alias(c) for c in probe_cols],
-        F.col("_m.t").alias(f"match_{ref_t}"),
-        *[F.col(f"_m.{v}").alias(f"match_{v}") for v in ref_values],
+        F.col("_m.t").alias(f"match_{target_t}"),
+        *[F.col(f"_m.{v}").alias(f"match_{v}") for v in target_values],
     )

@@ -22,7 +22,7 @@ WEATHER_ELEMENT = _s(
 
 # Current-weather body. Integer fields reject fractions, so a reading with a
 # fractional humidity is flagged as malformed. sea_level, grnd_level and rain
-# are not part of the declared contract; they are read as doubles so that they
+# are not among the declared fields; they are read as doubles so that they
 # can never make a body malformed.
 CURRENT_BODY = _s(
     ("name", T.StringType()),
