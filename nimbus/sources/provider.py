@@ -109,12 +109,14 @@ def fetch_responses(
 ) -> DataFrame:
     """One response row per list entry for ``feed`` ('current' or 'forecast').
 
-    Extra columns of ``locations`` travel with the request row to the transport.
+    Requests are spread over ``partitions`` tasks (default: the cluster's
+    parallelism), which sets how many requests run at once. Extra columns of
+    ``locations`` travel with the request row to the transport.
     """
     transport = transport or HttpTransport()
     requests = locations.withColumn("query", request_query("city", "state", "country"))
-    if partitions:
-        requests = requests.repartition(partitions)
+    partitions = partitions or locations.sparkSession.sparkContext.defaultParallelism
+    requests = requests.repartition(partitions)
     return requests.mapInPandas(_fetch_partition(feed, transport, timeout, retries, backoff), schema=RESPONSES)
 
 
