@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nimbus.functions.text import REQUEST_LANG, REQUEST_UNITS, landing_key, location_key, request_query
-from nimbus.plans import params as P
 from nimbus.session import job
 from nimbus.sources.tables import read_table
 

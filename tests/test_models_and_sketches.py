@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from nimbus.plans import models as M
 from nimbus.plans import observed as O
-from nimbus.plans import params as P
 from nimbus.sources.tables import read_table
 
 
