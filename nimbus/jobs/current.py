@@ -175,14 +175,23 @@ def flatten_current_job(spark, data_dir):
     return spark.read.parquet(layout.raw).select(*[c for c, _ in RAW_COLUMNS], "fetched_at", "ingest_date")
 
 
+ROUTING_COLUMNS = ["response_id", "location_id", "status", "fetched_at", "outcome", "reason"]
+
+
+def route(responses: DataFrame, layout: Layout) -> DataFrame:
+    """Parse once; store the routing report and quarantine rejected responses; return the report."""
+    routed = with_route(responses).persist()
+    try:
+        quarantine(routed, layout)
+        routed.select(*ROUTING_COLUMNS).write.mode("errorifexists").parquet(layout.table("routing"))
+    finally:
+        routed.unpersist()
+    return responses.sparkSession.read.parquet(layout.table("routing"))
+
+
 @job
 def route_responses_job(spark, data_dir):
-    from nimbus.operators.parse import route_responses
-
-    layout = Layout(run_dir(spark, "route"))
-    responses = read_table(spark, data_dir, "current_responses")
-    quarantine(with_route(responses), layout)
-    return route_responses(responses)
+    return route(read_table(spark, data_dir, "current_responses"), Layout(run_dir(spark, "route")))
 
 
 @job
