@@ -1,6 +1,6 @@
 """Run one job of the library over a data folder and store its result.
 
-    spark-submit --py-files nimbus.zip -m nimbus plans.history:daily_mean_temp_job /data/weather /out/daily_mean_temp
+    spark-submit --py-files nimbus.zip nimbus/__main__.py plans.history:daily_mean_temp_job /data/weather /out/daily_mean_temp
 
 or, in local mode, ``python -m nimbus <module>:<function> <data_dir> <output_uri>``. The job is any
 function of ``(spark, data_dir)`` in the package; its result is written as Parquet to ``output_uri``.
