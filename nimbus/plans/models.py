@@ -128,6 +128,10 @@ def _apply(pairs: DataFrame, train: DataFrame) -> DataFrame:
     )
 
 
+# The fit is only trusted when it was validated on at least this many pairs.
+MIN_VALIDATION_PAIRS = 100
+
+
 def _fit_helps(train: DataFrame) -> bool:
     """Whether the fit, learned on the earlier 80% of training time, beats raw forecasts on the rest."""
     cut = train.agg(F.percentile_approx("dt", 0.8, 10000)).first()[0]
@@ -135,10 +139,11 @@ def _fit_helps(train: DataFrame) -> bool:
         return False
     early, late = train.where(F.col("dt") < cut), train.where(F.col("dt") >= cut)
     scored = _apply(late, early).agg(
+        F.count(F.lit(1)).alias("n"),
         F.avg(F.abs(F.col("corrected_temp") - F.col("observed_temp"))).alias("fit"),
         F.avg(F.abs(F.col("forecast_temp") - F.col("observed_temp"))).alias("raw"),
     ).first()
-    return scored["fit"] is not None and scored["fit"] < scored["raw"]
+    return scored["n"] >= MIN_VALIDATION_PAIRS and scored["fit"] is not None and scored["fit"] < scored["raw"]
 
 
 def temp_forecast_correction(history: DataFrame, raw: DataFrame, split_date) -> DataFrame:
@@ -147,8 +152,8 @@ def temp_forecast_correction(history: DataFrame, raw: DataFrame, split_date) ->
     Forecast errors pull towards the forecast value (a high forecast tends to
     be too high), so the fitted line shrinks each forecast towards the city's
     typical observed temperature. The fit is kept only if it beats the raw
-    forecast on the last fifth of the training period; otherwise forecasts
-    pass through unchanged.
+    forecast on the last fifth of the training period, measured on at least
+    100 pairs; otherwise forecasts pass through unchanged.
     """
     pairs = temp_pairs(history, raw)
     split = F.lit(epoch_of(split_date))
