@@ -245,7 +245,7 @@ FROM r GROUP BY ingest_date
 """
 
 
-def _json_checks() -> str:
+def _json_type_predicates() -> str:
     """DuckDB predicates: every present field of a current body fits its declared type."""
     ints = ["$.cod", "$.timezone", "$.visibility", "$.main.humidity", "$.main.pressure", "$.clouds.all", "$.wind.deg", "$.sys.id"]
     longs = ["$.id", "$.dt", "$.sys.sunrise", "$.sys.sunset"]
@@ -279,7 +279,7 @@ def _json_checks() -> str:
 
 
 WELL_FORMED_SQL = f"""(CASE WHEN json_valid(body) AND regexp_matches(body, '^\\s*\\{{.*\\}}\\s*$', 's')
-    THEN json_type(body) = 'OBJECT' AND {_json_checks()} ELSE false END)"""
+    THEN json_type(body) = 'OBJECT' AND {_json_type_predicates()} ELSE false END)"""
 
 ROUTE_RESPONSES_SQL = f"""
 SELECT response_id, location_id, status, fetched_at,
