@@ -2,7 +2,8 @@
 
 Windows are ``[start, end)`` on the stored slot epoch ``dt`` so the bounds are
 pushed down to the Parquet scan; daily questions use inclusive dates. A city is
-the exact ``name`` text unless a question says otherwise, and every row counts,
+the exact ``name`` text unless a question says otherwise (the per-city
+questions take ``city="city_id"`` to keep namesakes apart), and every row counts,
 repeats and overlapping forecasts included. Rounded means are exact decimals
 rounded half away from zero.
 """
@@ -20,6 +21,15 @@ from nimbus.session import job
 from nimbus.sources.tables import read_table
 
 
+def _city(city: str):
+    """The city key of a question, always returned as ``name``.
+
+    By default a city is its exact display name, so namesakes merge; pass
+    ``city="city_id"`` to keep cities with the same name apart.
+    """
+    return F.col(city).alias("name")
+
+
 def in_window(h: DataFrame, start, end) -> DataFrame:
     """Rows with ``start <= dt < end``."""
     return h.where((F.col("dt") >= F.lit(epoch_of(start))) & (F.col("dt") < F.lit(epoch_of(end))))
@@ -32,11 +42,11 @@ def in_dates(h: DataFrame, first, last) -> DataFrame:
     return h.where((F.col("dt") >= F.lit(lo)) & (F.col("dt") < F.lit(hi)))
 
 
-def mean_high_low_cities(h: DataFrame, start, end) -> DataFrame:
+def mean_high_low_cities(h: DataFrame, start, end, city: str = "name") -> DataFrame:
     """City with the highest mean temp_max beside the city with the lowest mean temp_min (unrounded)."""
     per_city = (
         in_window(h, start, end)
-        .groupBy("name")
+        .groupBy(_city(city))
         .agg(F.avg("temp_max").alias("mean_temp_max"), F.avg("temp_min").alias("mean_temp_min"))
     )
     r = high_low(per_city, "mean_temp_min", high_measure="mean_temp_max")
@@ -48,11 +58,11 @@ def mean_high_low_cities(h: DataFrame, start, end) -> DataFrame:
     )
 
 
-def city_temp_range(h: DataFrame, start, end) -> DataFrame:
+def city_temp_range(h: DataFrame, start, end, city: str = "name") -> DataFrame:
     """Highest temp_max and lowest temp_min of every city in the window."""
     return (
         in_window(h, start, end)
-        .groupBy("name")
+        .groupBy(_city(city))
         .agg(F.max("temp_max").alias("temp_max"), F.min("temp_min").alias("temp_min"))
     )
 
@@ -70,8 +80,8 @@ def widest_spread_reading(h: DataFrame) -> DataFrame:
     return best.select("name", "temp_max", "temp_min", "dt_txt", F.col("spread_x").cast("double").alias("spread"))
 
 
-def _rounded_extremes(h, start, end, measure, high_alias, low_alias):
-    per_city = in_window(h, start, end).groupBy("name").agg(F.round(exact_mean(measure), 2).alias("m"))
+def _rounded_extremes(h, start, end, measure, high_alias, low_alias, city="name"):
+    per_city = in_window(h, start, end).groupBy(_city(city)).agg(F.round(exact_mean(measure), 2).alias("m"))
     r = high_low(per_city, "m")
     return r.select(
         F.col("high_name").alias("high_city"),
@@ -81,40 +91,40 @@ def _rounded_extremes(h, start, end, measure, high_alias, low_alias):
     )
 
 
-def hottest_coldest_city(h: DataFrame, start, end) -> DataFrame:
+def hottest_coldest_city(h: DataFrame, start, end, city: str = "name") -> DataFrame:
     """Cities with the highest and lowest mean temp, means rounded to 2 places before ranking."""
-    return _rounded_extremes(h, start, end, "temp", "high_temp", "low_temp")
+    return _rounded_extremes(h, start, end, "temp", "high_temp", "low_temp", city)
 
 
-def humidity_extremes(h: DataFrame, start, end) -> DataFrame:
+def humidity_extremes(h: DataFrame, start, end, city: str = "name") -> DataFrame:
     """Cities with the highest and lowest mean humidity, rounded to 2 places before ranking."""
-    return _rounded_extremes(h, start, end, "humidity", "high_humidity", "low_humidity")
+    return _rounded_extremes(h, start, end, "humidity", "high_humidity", "low_humidity", city)
 
 
-def _daily_mean(h, first, last, measure, alias):
+def _daily_mean(h, first, last, measure, alias, city="name"):
     return (
         in_dates(h, first, last)
-        .groupBy("name", utc_date("dt").alias("date"))
+        .groupBy(_city(city), utc_date("dt").alias("date"))
         .agg(rounded_mean(measure, 2).alias(alias))
         .orderBy("name", "date")
     )
 
 
-def daily_mean_temp(h: DataFrame, first, last) -> DataFrame:
+def daily_mean_temp(h: DataFrame, first, last, city: str = "name") -> DataFrame:
     """Mean temp per city and UTC day, 2 places, sorted by city and day."""
-    return _daily_mean(h, first, last, "temp", "daily_avg_temp")
+    return _daily_mean(h, first, last, "temp", "daily_avg_temp", city)
 
 
-def daily_mean_humidity(h: DataFrame, first, last) -> DataFrame:
+def daily_mean_humidity(h: DataFrame, first, last, city: str = "name") -> DataFrame:
     """Mean humidity per city and UTC day, 2 places, sorted by city and day."""
-    return _daily_mean(h, first, last, "humidity", "daily_avg_humidity")
+    return _daily_mean(h, first, last, "humidity", "daily_avg_humidity", city)
 
 
-def temp_variation_extremes(h: DataFrame, start, end) -> DataFrame:
+def temp_variation_extremes(h: DataFrame, start, end, city: str = "name") -> DataFrame:
     """Cities with the largest ('high') and smallest ('low') mean temp_max - mean temp_min, 3 places."""
     per_city = (
         in_window(h, start, end)
-        .groupBy("name")
+        .groupBy(_city(city))
         .agg(F.round(exact_mean("temp_max") - exact_mean("temp_min"), 3).alias("dif"))
     )
     r = high_low(per_city, "dif", high_measure="dif")
@@ -139,28 +149,28 @@ def upcoming_forecast(h: DataFrame, as_of, days: int = 7) -> DataFrame:
     )
 
 
-def rain_slot_counts(h: DataFrame, start, end) -> DataFrame:
+def rain_slot_counts(h: DataFrame, start, end, city: str = "name") -> DataFrame:
     """Rows reporting 'Rain' (exact text) per city in the window; dry cities are absent."""
     return (
         in_window(h, start, end)
         .where(F.col("main") == "Rain")
-        .groupBy("name")
+        .groupBy(_city(city))
         .agg(F.count(F.lit(1)).alias("rain_slots"))
     )
 
 
-def rainiest_city(h: DataFrame, start, end, groups=("Rain",)) -> DataFrame:
+def rainiest_city(h: DataFrame, start, end, groups=("Rain",), city: str = "name") -> DataFrame:
     """The city with the most distinct rainy UTC days in the window."""
     per_city = (
         in_window(h, start, end)
         .where(F.col("main").isin(list(groups)))
-        .groupBy("name")
+        .groupBy(_city(city))
         .agg(F.count_distinct(utc_date("dt")).alias("rainy_days"))
     )
     return top_row(per_city, [-F.col("rainy_days"), F.col("name")], ["name", "rainy_days"])
 
 
-def rank_cities_by_mean_temp(h: DataFrame, start, end) -> DataFrame:
+def rank_cities_by_mean_temp(h: DataFrame, start, end, city: str = "name") -> DataFrame:
     """Every city ranked (dense) by its rounded mean temp, highest first.
 
     The ranking window has no partition key: it runs over one row per city,
@@ -170,7 +180,7 @@ def rank_cities_by_mean_temp(h: DataFrame, start, end) -> DataFrame:
 
     per_city = (
         in_window(h, start, end)
-        .groupBy("name")
+        .groupBy(_city(city))
         .agg(rounded_mean("temp", 2).alias("mean_temp"), F.count(F.lit(1)).alias("rows"))
         .where(F.col("mean_temp").isNotNull())
     )

@@ -140,3 +140,17 @@ def test_one_city_fills_both_sides(golden):
 def test_rank_cities_dense(golden):
     got = sorted(rows(H.rank_cities_by_mean_temp(golden, START, END)), key=lambda r: (r[2], r[0]))
     assert got == [("Alfa", 20.01, 1, 4), ("Beta", 11.0, 2, 2), ("Gama", 11.0, 2, 2)]
+
+
+def test_city_key_keeps_namesakes_apart(golden):
+    from pyspark.sql import functions as F
+
+    # Gama's rows made up for the test under a second city id, as a namesake.
+    twin = golden.where(F.col("name") == "Gama").withColumn("city_id", F.lit(30).cast("bigint")).withColumn(
+        "temp_max", F.col("temp_max") + 10
+    )
+    both = golden.unionByName(twin)
+    by_name = dict((r[0], r[1]) for r in rows(H.city_temp_range(both, START, END)))
+    by_id = dict((r[0], r[1]) for r in rows(H.city_temp_range(both, START, END, city="city_id")))
+    assert by_name["Gama"] == 25.0
+    assert by_id[3] == 15.0 and by_id[30] == 25.0
