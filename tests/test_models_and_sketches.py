@@ -143,3 +143,40 @@ def test_request_plan_leaves_out_empty_parts(spark):
         1: ("Rio  Claro,BR", "rio_claro_20250102", "metric", "pt_br"),
         2: ("Lima,PE", "lima_20250102", "metric", "pt_br"),
     }
+
+
+def test_payload_drift_matches_python(spark, sf001):
+    import datetime as dt
+    import json
+
+    from nimbus.plans import responses as R
+
+    got = {r.path: (r.first_seen, r.last_seen, r.days) for r in R.payload_drift_by_day_job(spark, sf001).collect()}
+    pdf = read_table(spark, sf001, "current_responses").where("status = 200").select("body", "fetched_at").toPandas()
+
+    def paths(v, prefix, out):
+        if isinstance(v, dict):
+            for k, c in v.items():
+                p = f"{prefix}.{k}" if prefix else k
+                out.add(p)
+                paths(c, p, out)
+        elif isinstance(v, list):
+            for c in v:
+                out.add(prefix + "[]")
+                paths(c, prefix + "[]", out)
+
+    days = {}
+    for body, fetched in zip(pdf.body, pdf.fetched_at):
+        try:
+            doc = json.loads(body)
+        except (TypeError, ValueError):
+            continue
+        if not isinstance(doc, dict):
+            continue
+        seen = set()
+        paths(doc, "", seen)
+        day = dt.datetime.fromtimestamp(fetched.timestamp(), dt.timezone.utc).date()
+        for p in seen:
+            days.setdefault(p, set()).add(day)
+    want = {p: (min(ds), max(ds), len(ds)) for p, ds in days.items()}
+    assert got == want
