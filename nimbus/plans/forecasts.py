@@ -91,6 +91,28 @@ def forecast_slot_coverage(h: DataFrame) -> DataFrame:
     )
 
 
+# Slots in one day of a forecast at 3-hour steps.
+SLOTS_PER_DAY = 8
+
+
+def forecast_lead_coverage(h: DataFrame) -> DataFrame:
+    """How far ahead forecasts reach: per city and whole lead day, issues, slots and full days.
+
+    Slots are distinct (city_id, issued_at, dt); a slot's lead day is the
+    whole number of days from issue to slot. ``full_share`` is the fraction of
+    issues holding all 8 three-hour slots of that lead day.
+    """
+    lead = F.floor((F.col("dt") * 1_000_000 - F.unix_micros("issued_at")) / (86400 * 1_000_000)).cast("int")
+    slots = h.select("city_id", "issued_at", "dt").distinct().withColumn("lead_days", lead)
+    per_issue = slots.groupBy("city_id", "lead_days", "issued_at").agg(F.count(F.lit(1)).alias("n"))
+    return per_issue.groupBy("city_id", "lead_days").agg(
+        F.count(F.lit(1)).alias("issues"),
+        F.sum("n").alias("slots"),
+        F.avg("n").alias("mean_slots_per_issue"),
+        F.avg((F.col("n") >= SLOTS_PER_DAY).cast("double")).alias("full_share"),
+    )
+
+
 def _h(spark, data_dir):
     return read_table(spark, data_dir, "forecast_history")
 
@@ -115,6 +137,11 @@ def forecast_slot_coverage_job(spark, data_dir):
     return forecast_slot_coverage(_h(spark, data_dir))
 
 
+@job
+def forecast_lead_coverage_job(spark, data_dir):
+    return forecast_lead_coverage(_h(spark, data_dir))
+
+
 @job
 def pressure_drop_alerts_job(spark, data_dir):
     return pressure_drop_alerts(_h(spark, data_dir), 3)
@@ -160,3 +187,13 @@ SELECT city_id, issued_at, count(*) AS slots, make_timestamp(min(dt) * 1000000)
        count(*) < 40 AS short
 FROM s GROUP BY city_id, issued_at
 """
+
+FORECAST_LEAD_COVERAGE_SQL = """
+WITH s AS (SELECT DISTINCT city_id, issued_at, dt FROM forecast_history),
+l AS (SELECT city_id, issued_at, CAST(floor((dt * 1000000 - epoch_us(issued_at)) / 86400000000) AS INTEGER) AS lead_days
+      FROM s),
+i AS (SELECT city_id, lead_days, issued_at, count(*) AS n FROM l GROUP BY city_id, lead_days, issued_at)
+SELECT city_id, lead_days, count(*) AS issues, sum(n) AS slots, avg(n) AS mean_slots_per_issue,
+       avg(CASE WHEN n >= 8 THEN 1.0 ELSE 0.0 END) AS full_share
+FROM i GROUP BY city_id, lead_days
+"""

@@ -66,6 +66,7 @@ CASES = [
     (forecasts, "forecast_daily_precip"),
     (forecasts, "pressure_drop_alerts"),
     (forecasts, "forecast_slot_coverage"),
+    (forecasts, "forecast_lead_coverage"),
     (skill, "forecast_skill_by_lead"),
     (skill, "forecast_bias_by_city"),
     (skill, "rain_forecast_hits"),
