@@ -345,6 +345,24 @@ def feels_like_gap(raw: DataFrame) -> DataFrame:
     )
 
 
+def sunshine_share(raw: DataFrame) -> DataFrame:
+    """Per city and UTC day: daylight readings and the share of them reporting a clear sky.
+
+    A reading is a distinct (id, dt); it is in daylight when the reported
+    sunrise <= dt < sunset, and clear when one of its rows has main 'Clear'.
+    """
+    readings = (
+        valid(raw)
+        .where(F.col("sunrise").isNotNull() & F.col("sunset").isNotNull())
+        .where((F.col("dt") >= F.col("sunrise")) & (F.col("dt") < F.col("sunset")))
+        .groupBy("id", "dt")
+        .agg(F.max(F.coalesce(F.col("main") == "Clear", F.lit(False)).cast("int")).alias("clear"))
+    )
+    return readings.groupBy("id", utc_date("dt").alias("date")).agg(
+        F.count(F.lit(1)).alias("daylight_readings"), F.avg("clear").alias("clear_share")
+    )
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a data folder, with the default parameters.
 
@@ -433,6 +451,11 @@ def approx_cities_per_day_job(spark, data_dir):
     return approx_cities_per_day(_raw(spark, data_dir))
 
 
+@job
+def sunshine_share_job(spark, data_dir):
+    return sunshine_share(_raw(spark, data_dir))
+
+
 @job
 def feels_like_gap_job(spark, data_dir):
     return feels_like_gap(_raw(spark, data_dir))
@@ -597,3 +620,10 @@ SELECT id, {_D} AS date, count(*) AS readings,
        max(abs(round(main_feels_like * 100) - round(temp * 100))) / 100 AS max_gap
 FROM r GROUP BY id, date
 """
+
+SUNSHINE_SHARE_SQL = f"""
+WITH r AS (SELECT id, dt, max(CASE WHEN main = 'Clear' THEN 1 ELSE 0 END) AS clear
+           FROM {_V} AND sunrise IS NOT NULL AND sunset IS NOT NULL AND dt >= sunrise AND dt < sunset
+           GROUP BY id, dt)
+SELECT id, {_D} AS date, count(*) AS daylight_readings, avg(clear) AS clear_share FROM r GROUP BY id, date
+"""

@@ -49,6 +49,7 @@ CASES = [
     (observed, "observation_gaps"),
     (observed, "hourly_gap_fill"),
     (observed, "feels_like_gap"),
+    (observed, "sunshine_share"),
     (current, "route_responses"),
     (current, "flatten_current"),
     (responses, "flatten_current_outer"),
