@@ -20,7 +20,7 @@ from nimbus.llm.textblock import CONTINUATION, TextBlock, chunks, mix
 from nimbus.session import job
 from nimbus.sources.tables import read_table
 
-TRAIN_ROWS = 3000
+TRAIN_ROWS = 2000
 KEEP_FROM = 0.5
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -147,9 +147,9 @@ def fit_quality(texts: list[str], labels: list[int]) -> QualityModel:
             count = np.bincount(owner, minlength=len(block))
             pair, times = np.unique(owner * (3 << BITS) + ids, return_counts=True)
             owner, ids = np.divmod(pair, 3 << BITS)
-            feature.append(ids)
-            text.append(owner + first)
-            value.append(times / count[owner])
+            feature.append(ids.astype(np.int32))
+            text.append((owner + first).astype(np.int32))
+            value.append((times / count[owner]).astype(np.float32))
         first += len(block)
     feature, text, value = map(np.concatenate, (feature, text, value))
     fitted = np.arange(len(y)) % 5 > 0
