@@ -5,6 +5,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,3 +61,32 @@ def per_text(text, make: Callable[[], Callable[[list], pd.DataFrame]], schema: s
 
     run.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
     return F.pandas_udf(run, schema).asNondeterministic()(text)
+
+
+def whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[tuple[pd.DataFrame, list[slice]]]:
+    """Batches cut so that no group is divided, each with the slices of its groups.
+
+    The rows of a group follow each other. Only the group at the end of a batch
+    is held back, so memory is bounded by a batch and the largest group.
+    """
+
+    def cuts(rows: pd.DataFrame) -> list[int]:
+        values = rows[keys].to_numpy()
+        return [0, *(np.flatnonzero((values[1:] != values[:-1]).any(1)) + 1).tolist()]
+
+    held: list[pd.DataFrame] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        starts = cuts(batch)
+        if held and (held[-1][keys].iloc[-1] == batch[keys].iloc[0]).all() and len(starts) == 1:
+            held.append(batch)
+            continue
+        if held or len(starts) > 1:
+            rows = pd.concat([*held, batch[: starts[-1]]], ignore_index=True)
+            begins = cuts(rows)
+            yield rows, [slice(a, b) for a, b in zip(begins, [*begins[1:], len(rows)])]
+        held = [batch[starts[-1] :]]
+    if held:
+        rows = pd.concat(held, ignore_index=True)
+        yield rows, [slice(0, len(rows))]

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nimbus.llm.components import connected_components
-from nimbus.llm.frames import stored
+from nimbus.llm.frames import stored, whole_groups
 from nimbus.llm.textblock import TextBlock, chunks, mix
 from nimbus.session import job
 from nimbus.sources.tables import read_table
@@ -143,30 +143,15 @@ def pairs_within_bound(counts: np.ndarray, sizes: np.ndarray, part: np.ndarray)
 
 
 def _search_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Candidate pairs of each block; the rows of a block follow each other, perhaps over several batches."""
-
-    def search(rows: pd.DataFrame) -> pd.DataFrame:
-        keys = rows[["block", "slice_a", "slice_b"]].to_numpy()
-        cuts = np.append(0, np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1)
+    """Candidate pairs of each block, without those of its centre, which are compared already."""
+    for rows, groups in whole_groups(batches, ["block", "slice_a", "slice_b"]):
         counts = np.frombuffer(b"".join(rows["counts"]), "<u2").reshape(-1, GROUPS)
         ids, sizes, part, center = (rows[c].to_numpy() for c in ("id", "n_shingles", "part", "center"))
         found = []
-        for at, end in zip(cuts, np.append(cuts[1:], len(rows))):
-            a, b = pairs_within_bound(counts[at:end], sizes[at:end], part[at:end])
-            found.append(np.stack([ids[at:end][a], ids[at:end][b]], 1)[(ids[at:end][a] != center[at]) & (ids[at:end][b] != center[at])])
-        pairs = np.unique(np.sort(np.concatenate(found), 1), axis=0)
-        return pd.DataFrame(pairs, columns=["a", "b"])
-
-    held = None
-    for batch in batches:
-        held = batch if held is None else pd.concat([held, batch], ignore_index=True)
-        last = (held[["block", "slice_a", "slice_b"]] == held[["block", "slice_a", "slice_b"]].iloc[-1]).all(axis=1)
-        whole = int((~last).sum())
-        if whole:
-            yield search(held[:whole])
-            held = held[whole:].reset_index(drop=True)
-    if held is not None and len(held):
-        yield search(held)
+        for group in groups:
+            pair = [ids[group][i] for i in pairs_within_bound(counts[group], sizes[group], part[group])]
+            found.append(np.stack(pair, 1)[(pair[0] != center[group.start]) & (pair[1] != center[group.start])])
+        yield pd.DataFrame(np.unique(np.sort(np.concatenate(found), 1), axis=0), columns=["a", "b"])
 
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
