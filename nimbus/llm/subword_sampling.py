@@ -23,7 +23,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
-from nimbus.llm.textblock import chunks, mix
+from nimbus.llm.textblock import chunks
 from nimbus.session import job
 from nimbus.sources.tables import read_table
 
@@ -31,6 +31,7 @@ SPACE = "▁"
 #: Stands for a mark that the text itself holds; no valid text has this code point.
 OWN_SPACE = "\udc81"
 SAMPLES = 2
+CHUNK = 1 << 22
 #: Branches less likely than e to this power can't win and are left aside.
 UNLIKELY = -50.0
 UNKNOWN_LOGP = -16.0
@@ -40,11 +41,15 @@ SCHEMA = "doc_id long, sample int, n_pieces long, ids_crc32 long, log_prob doubl
 
 @dataclass
 class Lattice:
-    """The pieces of many words: arcs by source node, with the chance of each at its source."""
+    """The pieces of many words as arcs, by source node and then from long to short.
+
+    ``reach`` sums the chances of a node's arcs up to each of them.
+    """
 
     first_node: np.ndarray
     last_node: np.ndarray
     first_arc: np.ndarray
+    source: np.ndarray
     target: np.ndarray
     piece: np.ndarray
     logp: np.ndarray
@@ -105,7 +110,7 @@ class PieceVocabulary:
             place = np.minimum(np.searchsorted(self.edges, key), len(self.edges) - 1)
             good = self.edges[place] == key
             at, node, size = at[good], self.child[place[good]], size + 1
-        return tuple(np.concatenate(x) for x in zip(*found))
+        return tuple(np.concatenate(x) for x in zip(*reversed(found)))
 
     def lattice(self, words: list[str]) -> Lattice:
         """Nodes are character positions; each word has one more node than characters."""
@@ -132,12 +137,12 @@ class PieceVocabulary:
             spread = np.diff(np.append(heads, len(arcs)))
             total[own[heads]] = top + np.log(np.add.reduceat(np.exp(value - np.repeat(top, spread)), heads))
         logp = weight + total[target] - total[source]
-        first_arc = np.searchsorted(source, np.arange(len(total) + 1))
+        first_arc = np.append(0, np.cumsum(np.bincount(source, minlength=len(total))))
         summed = np.cumsum(np.exp(logp))
         base = np.append(0, summed)[first_arc[source]]
-        reach = source + np.minimum(summed - base, 1.0)
-        reach[first_arc[1:][np.diff(first_arc) > 0] - 1] = np.unique(source) + 1.0
-        return Lattice(first, last, first_arc, target, piece, logp, reach)
+        reach = summed - base
+        reach[first_arc[1:][np.diff(first_arc) > 0] - 1] = 1.0
+        return Lattice(first, last, first_arc, source, target, piece, logp, reach)
 
     def decode(self, ids) -> str:
         """The text of a segmentation."""
@@ -145,39 +150,36 @@ class PieceVocabulary:
 
     def ids_of(self, pieces: np.ndarray) -> np.ndarray:
         """Vocabulary ids; a character without a piece becomes the ids of its UTF-8 bytes."""
-        if not (pieces >= self.size).any():
+        lone = np.flatnonzero(pieces >= self.size)
+        if not len(lone):
             return pieces
-        ids: list[int] = []
-        for p in pieces.tolist():
-            letter = SPACE if p - self.size == ord(OWN_SPACE) else chr(max(p - self.size, 0))
-            ids += [p] if p < self.size else [self.byte[b] for b in letter.encode("utf-8", "surrogatepass")]
-        return np.array(ids)
-
-
-def _uniform(seed: int, places: np.ndarray) -> np.ndarray:
-    """Numbers above 0 and below 1 that depend on both arguments only."""
-    drawn = mix(places.astype(np.uint64) * np.uint64(2) + np.uint64(seed))
-    return ((drawn >> np.uint64(12)).astype(np.float64) + 0.5) / 2.0**52
-
-
-def _seed(*parts: int) -> int:
-    seed = np.zeros(1, np.uint64)
-    for part in parts:
-        seed = mix(seed + np.uint64(part % 2**64))
-    return int(seed[0])
-
-
-def _walk(lattice: Lattice, words: np.ndarray, node: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+        widths, spelled = np.ones(len(pieces), np.int64), {}
+        for p in np.unique(pieces[lone]).tolist():
+            letter = SPACE if p - self.size == ord(OWN_SPACE) else chr(p - self.size)
+            spelled[p] = [self.byte[b] for b in letter.encode("utf-8", "surrogatepass")]
+            widths[pieces == p] = len(spelled[p])
+        ids, at = np.repeat(pieces, widths), np.cumsum(widths) - widths
+        for p, letter_ids in spelled.items():
+            for i, one in enumerate(letter_ids):
+                ids[at[lone[pieces[lone] == p]] + i] = one
+        return ids
+
+
+def _walk(lattice: Lattice, words: np.ndarray, node: int, noise) -> tuple[np.ndarray, np.ndarray]:
     """Draw a path through the words, from ``node`` in the first one; returns arcs and the place of their word."""
     nodes, last = lattice.first_node[words], lattice.last_node[words]
     nodes[0] = node
-    place, places, arcs, step = np.flatnonzero(nodes < last), [], [], 0
+    place, places, arcs = np.flatnonzero(nodes < last), [], []
     nodes = nodes[place]
     while len(place):
-        arc = np.searchsorted(lattice.reach, nodes + _uniform(seed + step, place), "right")
+        arc, drawn = lattice.first_arc[nodes], noise.random(len(place))
+        later = np.flatnonzero(lattice.reach[arc] <= drawn)
+        while len(later):
+            arc[later] += 1
+            later = later[lattice.reach[arc[later]] <= drawn[later]]
         places.append(place)
         arcs.append(arc)
-        nodes, step = lattice.target[arc], step + 0x51ED27
+        nodes = lattice.target[arc]
         on = nodes < last[place]
         place, nodes = place[on], nodes[on]
     if not arcs:
@@ -187,19 +189,19 @@ def _walk(lattice: Lattice, words: np.ndarray, node: int, seed: int) -> tuple[np
     return arcs[order], places[order]
 
 
-def _branches(lattice: Lattice, arcs: np.ndarray, before: np.ndarray, value: float, seed: int) -> tuple:
+def _branches(lattice: Lattice, arcs: np.ndarray, before: np.ndarray, value: float, noise) -> tuple:
     """Arcs beside those taken: step, arc, log-probability, and the largest noisy value below each.
 
     None of those values exceeds that of the path itself.
     """
-    nodes = np.searchsorted(lattice.first_arc, arcs, "right") - 1
+    nodes = lattice.source[arcs]
     first, count = lattice.first_arc[nodes], lattice.first_arc[nodes + 1] - lattice.first_arc[nodes]
     step = np.repeat(np.arange(len(arcs)), count)
     beside = np.arange(len(step)) + np.repeat(first - np.cumsum(count) + count, count)
     other = beside != arcs[step]
     step, beside = step[other], beside[other]
     logp = before[step] + lattice.logp[beside]
-    waited = np.log(-np.log(_uniform(seed, np.arange(len(step)))))
+    waited = np.log(noise.standard_exponential(len(step)))
     return step, beside, logp, -np.logaddexp(-value, waited - logp)
 
 
@@ -209,18 +211,17 @@ def sample_paths(lattice: Lattice, words: np.ndarray, key: int, samples: int) ->
     The inclusion score is the logarithm of a segmentation's chance to be
     sampled, given the noisy value of the best one left out.
     """
-    start = -np.log(-np.log(_uniform(_seed(key, 0), np.zeros(1))[0]))
-    open_ = [(float(start), 0.0, np.zeros(0, np.int64), 0, int(lattice.first_node[words[0]]))]
+    noise = np.random.default_rng(key % 2**64)
+    open_ = [(float(noise.gumbel()), 0.0, np.zeros(0, np.int64), 0, int(lattice.first_node[words[0]]))]
     found: list[tuple[np.ndarray, float]] = []
     while open_ and len(found) < samples:
         best = max(range(len(open_)), key=lambda i: open_[i][0])
         value, logp, prefix, place, node = open_.pop(best)
-        seed = _seed(key, len(found) + 1)
-        arcs, places = _walk(lattice, words[place:], node, seed)
+        arcs, places = _walk(lattice, words[place:], node, noise)
         before = logp + np.append(0, np.cumsum(lattice.logp[arcs]))
         found.append((np.concatenate([prefix, arcs]), float(before[-1])))
         near = int(np.searchsorted(-before[:-1], -UNLIKELY))
-        step, beside, chance, reached = _branches(lattice, arcs[:near], before, value, seed + 1)
+        step, beside, chance, reached = _branches(lattice, arcs[:near], before, value, noise)
         for i in np.argsort(-reached)[:samples].tolist():
             taken = np.concatenate([prefix, arcs[: step[i]], beside[i : i + 1]])
             at = place + int(places[step[i]])
@@ -262,7 +263,7 @@ def sample_documents(docs: DataFrame, model_file: str | None = None, samples: in
         for batch in batches:
             texts = batch["text"].tolist()
             ids = [None if pd.isna(i) else int(i) for i in batch["doc_id"]]
-            for part in chunks(texts, rows=4096):
+            for part in chunks(texts, CHUNK):
                 rows = []
                 for doc_id, text, found in zip(
                     ids[part], texts[part], sample_texts(vocabulary, texts[part], [i or 0 for i in ids[part]], samples)
