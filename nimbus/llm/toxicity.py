@@ -21,7 +21,7 @@ from nimbus.llm.frames import fold_of, labelled_sample, per_text
 from nimbus.session import job
 from nimbus.sources.tables import read_table
 
-TRAIN_ROWS = 8000
+TRAIN_ROWS = 4000
 TOXIC_FROM = 0.5
 #: Ordinary English insults that are known before any training.
 KNOWN_TERMS = ("idiot", "moron", "scum", "stupid", "loser", "clown", "trash", "pathetic", "worthless", "disgusting")
@@ -122,22 +122,20 @@ def learn_lexicon(texts: list[str], labels: list[int]) -> Lexicon:
     Each step takes the stem that explains most toxic texts not yet explained,
     so words that merely accompany a term are never taken. Equal texts count once.
     """
-    rows = [(frozenset(WORD.findall(t)), y) for t, y in sorted({t.lower(): y for t, y in zip(texts, labels)}.items())]
-    toxic = [words for words, y in rows if y == 1]
-    clean = Counter(w for words, y in rows if y == 0 for w in words)
-    avoided = Counter()
-    for word, n in clean.items():
-        for size in STEM:
-            if size <= len(word):
-                avoided[word[:size]] += n
+    rows = sorted({t.lower(): y for t, y in zip(texts, labels)}.items())
+    toxic = [set(WORD.findall(t)) for t, y in rows if y == 1]
+    clean = [t for t, y in rows if y == 0]
+    least = max(2, len(toxic) // 200)
     holders = defaultdict(set)
     for i, words in enumerate(toxic):
-        for word in words:
-            for size in STEM:
-                if size <= len(word) and avoided[word[:size]] * 50 <= len(rows) - len(toxic):
-                    holders[word[:size]].add(i)
-    least = max(2, len(toxic) // 200)
-    holders = {s: h for s, h in holders.items() if len(h) >= least and avoided[s] <= 0.05 * len(h)}
+        for stem in {word[:size] for word in words for size in STEM if size <= len(word)}:
+            holders[stem].add(i)
+    holders = {s: h for s, h in holders.items() if len(h) >= least}
+    avoided = Counter()
+    for text in clean:
+        words = set(WORD.findall(text))
+        avoided.update({s for word in words for size in STEM if size <= len(word) and (s := word[:size]) in holders})
+    holders = {s: h for s, h in holders.items() if avoided[s] <= 0.05 * len(h)}
     weights = {t: KNOWN_WEIGHT for t in KNOWN_TERMS}
     known = FuzzyTrie(weights)
     left = {i for i, words in enumerate(toxic) if not any((m := known.match(w)) and m[1] == 0 for w in words)}
@@ -148,11 +146,17 @@ def learn_lexicon(texts: list[str], labels: list[int]) -> Lexicon:
         weights[stem] = (len(holders[stem]) + 1) / (len(holders[stem]) + avoided[stem] + 1.5)
         left -= holders.pop(stem)
         holders = {s: h for s, h in holders.items() if len(h & left) >= least}
-    lexicon = Lexicon(weights)
-    edited = {w for w in clean if (m := lexicon.trie.match(w)) and m[1]}
-    seen = {w for i, (words, y) in enumerate(rows) if y == 0 and i % 2 for w in words if w in edited}
-    wrong = sum(not (words & edited) <= seen for i, (words, y) in enumerate(rows) if y == 0 and i % 2 == 0)
-    return Lexicon(weights, 1.2 / (1.2 + 0.6 + wrong), frozenset(edited))
+    trie, plain, seen, alike, wrong = FuzzyTrie(weights), set(), set(), set(), 0
+    for i, text in enumerate(clean):
+        new = set(WORD.findall(text)) - plain
+        near = {w for w in new if (m := trie.match(w)) and m[1]}
+        plain |= new - near
+        alike |= near
+        if i % 2:
+            seen |= near
+        else:
+            wrong += not near <= seen
+    return Lexicon(weights, 1.2 / (1.2 + 0.6 + wrong), frozenset(alike))
 
 
 def context_weight(words: list[re.Match], i: int, text: str) -> float:
