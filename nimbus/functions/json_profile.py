@@ -39,16 +39,21 @@ def _kind(value) -> str:
 
 
 def _walk(value, prefix, out):
-    if isinstance(value, dict):
-        for key, child in value.items():
-            path = f"{prefix}.{key}" if prefix else key
-            out.add((path, _kind(child)))
-            _walk(child, path, out)
-    elif isinstance(value, list):
-        path = f"{prefix}[]"
-        for child in value:
-            out.add((path, _kind(child)))
-            _walk(child, path, out)
+    pending = [(value, prefix)]
+    while pending:
+        value, prefix = pending.pop()
+        if isinstance(value, dict):
+            children = [(f"{prefix}.{key}" if prefix else key, child) for key, child in value.items()]
+        elif isinstance(value, list):
+            children = [(f"{prefix}[]", child) for child in value]
+        else:
+            continue
+        out.update((path, _kind(child)) for path, child in children)
+        pending += [(child, path) for path, child in children]
+
+
+def _reject(text):
+    raise ValueError(f"{text} is not JSON")
 
 
 def _number_kind(text):
@@ -57,12 +62,12 @@ def _number_kind(text):
 
 
 def paths_of(text):
-    """Distinct paths of a JSON object text with a mask of the kinds seen there; None if not one object."""
+    """Distinct paths of a JSON object text with a mask of the kinds seen there; None if not one object or nested too deep to parse."""
     if text is None:
         return None
     try:
-        doc = json.loads(text, parse_float=_number_kind)
-    except ValueError:
+        doc = json.loads(text, parse_float=_number_kind, parse_constant=_reject)
+    except (ValueError, RecursionError):
         return None
     if not isinstance(doc, dict):
         return None

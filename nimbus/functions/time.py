@@ -19,6 +19,13 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def instant(value) -> Column:
+    """A datetime as a timestamp column, fractions of a second included; other values as ``epoch_of`` reads them."""
+    if isinstance(value, _dt.datetime):
+        return F.timestamp_micros(F.lit(epoch_of(value) * 10**6 + value.microsecond))
+    return F.timestamp_seconds(F.lit(epoch_of(value)))
+
+
 def epoch_of(value) -> int:
     """Epoch seconds of a Python datetime, date or ISO text; naive values are UTC."""
     if isinstance(value, (int, float)):

@@ -9,16 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nimbus.functions.time import ts_text, utc_date_of_ts
+from nimbus.functions.time import DAY, epoch_of, ts_text, utc_date_of_ts
 from nimbus.jobs.layout import Layout
 from nimbus.operators.curate import curate_trusted, dedupe_raw_readings, latest_per_key
 from nimbus.operators.flatten import flatten_accepted_current
-from nimbus.operators.parse import with_route
+from nimbus.operators.parse import accepted, rejected, with_route
 from nimbus.plans.responses import ACCEPTED_CURRENT_SQL, FLAT_CURRENT_SELECT
 from nimbus.schemas import TRUSTED_COLUMNS
 from nimbus.session import job
 from nimbus.sources.landing import MAX_FILES_PER_TRIGGER, read_landing, write_landing
-from nimbus.sources.storage import append_table, overwrite_partitions, read_evolving, try_read
+from nimbus.sources.storage import append_table, balanced, overwrite_partitions, read_evolving, replace_partition, try_read
 from nimbus.sources.tables import read_table, run_dir
 from nimbus.streaming.promote import QUARANTINE_COLUMNS, TRUSTED_KEYS, TRUSTED_ORDER, start_promote, trusted_rows
 
@@ -34,23 +34,12 @@ def land(responses: DataFrame, layout: Layout) -> DataFrame:
 
 
 def load_raw(responses: DataFrame, layout: Layout) -> None:
-    """Parse responses once; append accepted readings to raw and rejected responses to the quarantine.
+    """Append accepted readings to raw and rejected responses to the quarantine.
 
     Both tables are grouped by landing day. Repeated input rows stay repeated.
     """
-    routed = with_route(responses).persist()
-    try:
-        raw_rows = flatten_accepted_current(routed.where(F.col("outcome") == "accepted"), keep_response_id=True)
-        append_table(raw_rows, layout.raw, partition_by="ingest_date")
-        quarantine(routed, layout)
-    finally:
-        routed.unpersist()
-
-
-def quarantine(routed: DataFrame, layout: Layout) -> None:
-    """Append rejected responses, with their body and reason, to the quarantine table."""
-    rejected = routed.where(F.col("outcome") == "rejected").select(*QUARANTINE_COLUMNS)
-    append_table(rejected, layout.quarantine, partition_by="ingest_date")
+    append_table(flatten_accepted_current(accepted(responses), keep_response_id=True), layout.raw, partition_by="ingest_date")
+    append_table(rejected(responses).select(*QUARANTINE_COLUMNS), layout.quarantine, partition_by="ingest_date")
 
 
 def promote_incremental(spark: SparkSession, layout: Layout, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
@@ -68,8 +57,11 @@ def read_trusted(spark: SparkSession, layout: Layout) -> DataFrame:
 
 
 def reprocess_landing_days(spark: SparkSession, layout: Layout, days) -> DataFrame:
-    """Parse the given landing days again, replace their raw rows, and rebuild the touched trusted dates."""
-    days = [F.lit(d).cast("date") for d in days]
+    """Parse the given landing days again, replace their raw rows, and rebuild the touched trusted dates.
+
+    A day or date that no longer has rows becomes empty.
+    """
+    folders, days = list(days), [F.lit(d).cast("date") for d in days]
     old_raw = try_read(spark, layout.raw)
     touched = set()
     if old_raw is not None:
@@ -80,16 +72,22 @@ def reprocess_landing_days(spark: SparkSession, layout: Layout, days) -> DataFra
     routed = with_route(landed)
     raw_rows = flatten_accepted_current(routed.where(F.col("outcome") == "accepted"), keep_response_id=True)
     raw_rows = raw_rows.withColumn("load_batch", F.lit(-1).cast("long")).checkpoint(eager=True)
-    rejected = routed.where(F.col("outcome") == "rejected").select(*QUARANTINE_COLUMNS)
+    refused = routed.where(F.col("outcome") == "rejected").select(*QUARANTINE_COLUMNS)
     touched |= {r[0] for r in raw_rows.select(utc_date_of_ts(F.timestamp_seconds("dt"))).distinct().collect()}
-    overwrite_partitions(raw_rows, layout.raw, "ingest_date")
-    overwrite_partitions(rejected.withColumn("load_batch", F.lit(-1).cast("long")), layout.quarantine, "ingest_date")
+    refused = refused.withColumn("load_batch", F.lit(-1).cast("long")).checkpoint(eager=True)
+    for day in folders:
+        replace_partition(raw_rows, layout.raw, "ingest_date", day, "load_batch")
+        replace_partition(refused, layout.quarantine, "ingest_date", day, "load_batch")
     touched.discard(None)
     if touched:
-        raw = spark.read.parquet(layout.raw)
+        first, last = epoch_of(min(touched)), epoch_of(max(touched)) + DAY
+        raw = spark.read.parquet(layout.raw).where((F.col("dt") >= first) & (F.col("dt") < last))
         rows = trusted_rows(raw).where(F.col("date").isin(list(touched)))
         rebuilt = latest_per_key(rows, TRUSTED_KEYS, TRUSTED_ORDER, rows.columns).select(*rows.columns)
         overwrite_partitions(rebuilt, layout.trusted, "date")
+        nothing = spark.createDataFrame([], rebuilt.schema)
+        for date in touched - {r[0] for r in rows.select("date").distinct().collect()}:
+            replace_partition(nothing, layout.trusted, "date", date)
     return read_trusted(spark, layout)
 
 
@@ -123,10 +121,15 @@ def read_export(spark: SparkSession, uri: str) -> DataFrame:
 
 
 def repair_raw_table(spark: SparkSession, uri: str) -> DataFrame:
-    """Deduplicate the raw table at ``uri`` in place: one row per (id, dt, weather_id), latest fetch kept."""
+    """Deduplicate the raw table at ``uri`` in place: one row per (id, dt, weather_id), latest fetch kept.
+
+    The folders by landing day, and by batch where the table has them, stay.
+    """
     raw = spark.read.parquet(uri)
+    folders = [c for c in ("ingest_date", "load_batch") if c in raw.columns]
     repaired = dedupe_raw_readings(raw, columns=raw.columns).checkpoint(eager=True)
-    repaired.write.mode("overwrite").parquet(uri)
+    writer = balanced(repaired, folders).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*folders).parquet(uri)
     return spark.read.parquet(uri)
 
 
@@ -179,14 +182,13 @@ ROUTING_COLUMNS = ["response_id", "location_id", "status", "fetched_at", "outcom
 
 
 def route(responses: DataFrame, layout: Layout) -> DataFrame:
-    """Parse once; store the routing report and quarantine rejected responses; return the report."""
-    routed = with_route(responses).persist()
-    try:
-        quarantine(routed, layout)
-        routed.select(*ROUTING_COLUMNS).write.mode("errorifexists").parquet(layout.table("routing"))
-    finally:
-        routed.unpersist()
-    return responses.sparkSession.read.parquet(layout.table("routing"))
+    """Parse once and store one table by outcome; returns the report without bodies.
+
+    Its rejected part is the quarantine and keeps the bodies.
+    """
+    routed = with_route(responses).withColumn("body", F.when(F.col("outcome") == "rejected", F.col("body")))
+    routed.select(*QUARANTINE_COLUMNS, "outcome").write.partitionBy("outcome").parquet(layout.table("routing"))
+    return responses.sparkSession.read.parquet(layout.table("routing")).select(*ROUTING_COLUMNS)
 
 
 @job

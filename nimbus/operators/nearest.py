@@ -68,7 +68,9 @@ def nearest_match(
     )
     order = Window.partitionBy("_k", "_b").orderBy("_t", "_kind")
     before = F.last("_tgt", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    after = F.first("_tgt", ignorenulls=True).over(order.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    # A running frame over the descending order; one from the current row to the end is recomputed for every row.
+    reverse = Window.partitionBy("_k", "_b").orderBy(F.desc("_t"), F.desc("_kind"))
+    after = F.last("_tgt", ignorenulls=True).over(reverse.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     cand = both.select("_kind", "_t", "_probe", before.alias("_prev"), after.alias("_next")).where(F.col("_kind") == 1)
 
     d_prev = F.col("_t") - F.col("_prev.t")

@@ -1,9 +1,11 @@
 """Parsing landed responses against the declared schemas, and routing them.
 
-Bodies are parsed once, in the JVM, with ``from_json`` and a corrupt-record
-field: a truncated document, a non-object, or a present field whose value does
-not fit its declared type (a fraction where an integer is declared) marks the
-row as malformed instead of failing the job or silently nulling the field.
+Bodies are parsed in the JVM. A strict parse tells whether a body is one
+complete JSON object with text in its text fields; ``from_json`` with a
+corrupt-record field gives the typed document. A truncated or repeated
+document, a non-object, or a present field whose value does not fit its
+declared type marks the row as malformed instead of failing the job or
+silently nulling the field.
 """
 
 from __future__ import annotations
@@ -13,6 +15,16 @@ from pyspark.sql import functions as F
 
 from nimbus.schemas import CORRUPT_FIELD, CURRENT_BODY, FORECAST_BODY
 
+#: Text fields outside lists; then a list, and how its schema looks where a text field holds something else.
+TEXT_FIELDS = {
+    "current": (("name", "base", "sys.country"), "weather", r"\b(description|icon|main): (?!STRING|VOID)"),
+    "forecast": (
+        ("city.name", "city.country"),
+        "list",
+        r"\b(description|icon|dt_txt|pod): (?!STRING|VOID)|weather: ARRAY<OBJECT<[^<>]*main: (?!STRING|VOID)",
+    ),
+}
+
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
 
 
@@ -20,9 +32,27 @@ def _parsed(body: Column, schema) -> Column:
     return F.from_json(body, schema, _JSON_OPTIONS)
 
 
-def _is_object_text(body: Column) -> Column:
-    text = F.trim(body)
-    return text.startswith("{") & text.endswith("}")
+def _is_text(document: Column, path: str) -> Column:
+    """Whether the value at ``path`` is text, null or absent."""
+    kind = F.schema_of_variant(F.try_variant_get(document, path, "variant"))
+    return F.coalesce(kind.isin("STRING", "VOID"), F.lit(True))
+
+
+def _is_one_object(body: Column, schema) -> Column:
+    """Whether ``body`` is exactly one JSON object whose text fields hold text.
+
+    The body is read as the first of two array elements: trailing text, a
+    second document or a missing end would move or lose the second one.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(",0]")))
+    whole = (F.try_variant_get(pair, "$[1]", "int") == 0) & F.schema_of_variant(
+        F.try_variant_get(pair, "$[0]", "variant")
+    ).startswith("OBJECT")
+    paths, lists, not_text = TEXT_FIELDS["forecast" if "list" in schema.fieldNames() else "current"]
+    for path in paths:
+        whole = whole & _is_text(pair, f"$[0].{path}")
+    listed = F.schema_of_variant(F.try_variant_get(pair, f"$[0].{lists}", "variant"))
+    return whole & ~F.coalesce(listed.rlike(not_text), F.lit(False))
 
 
 def with_doc(responses: DataFrame, schema=CURRENT_BODY) -> DataFrame:
@@ -33,7 +63,7 @@ def with_doc(responses: DataFrame, schema=CURRENT_BODY) -> DataFrame:
         .withColumn(
             "well_formed",
             F.coalesce(
-                F.col("doc").isNotNull() & F.col(f"doc.{CORRUPT_FIELD}").isNull() & _is_object_text(F.col("body")),
+                F.col("doc").isNotNull() & F.col(f"doc.{CORRUPT_FIELD}").isNull() & _is_one_object(F.col("body"), schema),
                 F.lit(False),
             ),
         )
@@ -59,7 +89,7 @@ def with_route(responses: DataFrame, schema=CURRENT_BODY) -> DataFrame:
 
 
 def accepted(responses: DataFrame, schema=CURRENT_BODY) -> DataFrame:
-    """Accepted responses with their parsed ``doc``; each body is parsed once.
+    """Accepted responses with their parsed ``doc``.
 
     The accepted document leaves through a one-element ``explode_outer`` and
     the filter tests that generated column. A plain filter on the parse result

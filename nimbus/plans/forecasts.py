@@ -14,8 +14,8 @@ LATEST_COLUMNS = ["city_id", "dt", "id", "name", "issued_at", "temp", "temp_max"
 
 def latest_issue(h: DataFrame) -> DataFrame:
     """Rows of the most recent issue of each (city_id, slot)."""
-    w = Window.partitionBy("city_id", "dt")
-    return h.withColumn("_latest", F.max("issued_at").over(w)).where(F.col("issued_at") == F.col("_latest")).drop("_latest")
+    w = Window.partitionBy("city_id", "dt").orderBy(F.desc("issued_at"))
+    return h.where("issued_at is not null").withColumn("_rank", F.rank().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def latest_forecast_per_slot(h: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ rounded half away from zero.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nimbus.functions.numeric import exact, exact_mean, rounded_mean, rounded_ratio
@@ -47,14 +47,14 @@ def mean_high_low_cities(h: DataFrame, start, end, city: str = "name") -> DataFr
     per_city = (
         in_window(h, start, end)
         .groupBy(_city(city))
-        .agg(F.avg("temp_max").alias("mean_temp_max"), F.avg("temp_min").alias("mean_temp_min"))
+        .agg(exact_mean("temp_max").alias("mean_temp_max"), exact_mean("temp_min").alias("mean_temp_min"))
     )
     r = high_low(per_city, "mean_temp_min", high_measure="mean_temp_max")
     return r.select(
         F.col("high_name").alias("high_city"),
-        F.col("high_value").alias("mean_temp_max"),
+        F.col("high_value").cast("double").alias("mean_temp_max"),
         F.col("low_name").alias("low_city"),
-        F.col("low_value").alias("mean_temp_min"),
+        F.col("low_value").cast("double").alias("mean_temp_min"),
     )
 
 
@@ -173,19 +173,17 @@ def rainiest_city(h: DataFrame, start, end, groups=("Rain",), city: str = "name"
 def rank_cities_by_mean_temp(h: DataFrame, start, end, city: str = "name") -> DataFrame:
     """Every city ranked (dense) by its rounded mean temp, highest first.
 
-    The ranking window has no partition key: it runs over one row per city,
-    whose count is bounded by the location list, not by the history size.
+    Only the distinct rounded means are ranked in one place; the ranks are
+    joined back to the cities.
     """
-    from pyspark.sql import Window
-
     per_city = (
         in_window(h, start, end)
         .groupBy(_city(city))
         .agg(rounded_mean("temp", 2).alias("mean_temp"), F.count(F.lit(1)).alias("rows"))
         .where(F.col("mean_temp").isNotNull())
     )
-    w = Window.orderBy(F.col("mean_temp").desc())
-    return per_city.select("name", "mean_temp", F.dense_rank().over(w).cast("int").alias("rank"), "rows")
+    ranks = per_city.select("mean_temp").distinct().withColumn("rank", F.row_number().over(Window.orderBy(F.desc("mean_temp"))))
+    return per_city.join(ranks, "mean_temp").select("name", "mean_temp", F.col("rank").cast("int"), "rows")
 
 
 def city_weather_profile(h: DataFrame, start, end) -> DataFrame:

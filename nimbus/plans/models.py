@@ -3,8 +3,8 @@
 * ``climate_clusters``: k-means (Spark ML) over per-city climate features.
 * ``rain_nowcast_model``: logistic regression (Spark ML) predicting whether a
   city's next reading is rainy from its latest humidity, pressure, clouds and wind.
-* ``temp_forecast_correction``: per city and lead time, the median forecast
-  error learned on earlier pairs is subtracted from later forecasts.
+* ``temp_forecast_correction``: a line of observed on forecast temperature,
+  learned on earlier pairs and drawn towards the forecast itself when pairs are few.
 
 Training and scoring are split by time: everything before ``split_date`` trains,
 everything on or after it is scored, so reported quality is held-out quality.
@@ -49,8 +49,12 @@ def city_climate(raw: DataFrame, wet_groups=P.WET_GROUPS) -> DataFrame:
 
 
 def climate_clusters(raw: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
-    """Cities grouped into ``k`` climate types by k-means over standardised climate features."""
-    cities = city_climate(raw).dropna(subset=CLIMATE_FEATURES)
+    """Cities grouped into ``k`` climate types by k-means over standardised climate features.
+
+    A city without one of the features has a null cluster.
+    """
+    climate = city_climate(raw)
+    cities = climate.dropna(subset=CLIMATE_FEATURES)
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=CLIMATE_FEATURES, outputCol="_raw_features"),
@@ -59,7 +63,8 @@ def climate_clusters(raw: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
         ]
     )
     model = pipeline.fit(cities)
-    return model.transform(cities).select("id", "name", *CLIMATE_FEATURES, F.col("cluster").cast("int"))
+    found = model.transform(cities).select("id", F.col("cluster").cast("int"))
+    return climate.join(found, "id", "left").select("id", "name", *CLIMATE_FEATURES, "cluster")
 
 
 def nowcast_examples(raw: DataFrame, wet_groups=P.WET_GROUPS) -> DataFrame:
@@ -73,10 +78,13 @@ def nowcast_examples(raw: DataFrame, wet_groups=P.WET_GROUPS) -> DataFrame:
 
 
 def rain_nowcast_model(raw: DataFrame, split_date) -> DataFrame:
-    """Held-out predictions of whether the next reading is rainy, with the predicted probability."""
-    examples = nowcast_examples(raw).dropna(subset=NOWCAST_FEATURES)
+    """Held-out predictions of whether the next reading is rainy, with the predicted probability.
+
+    A reading without one of the measures has a null prediction.
+    """
+    examples = nowcast_examples(raw)
     split = F.lit(epoch_of(split_date))
-    train = examples.where(F.col("dt") < split)
+    train = examples.where(F.col("dt") < split).dropna(subset=NOWCAST_FEATURES)
     test = examples.where(F.col("dt") >= split)
     pipeline = Pipeline(
         stages=[
@@ -86,24 +94,27 @@ def rain_nowcast_model(raw: DataFrame, split_date) -> DataFrame:
         ]
     )
     model = pipeline.fit(train)
-    scored = model.transform(test)
+    whole = F.lit(True)
+    for c in NOWCAST_FEATURES:
+        whole = whole & F.col(c).isNotNull()
+    scored = model.transform(test.where(whole)).select(*test.columns, vector_to_array("probability")[1].alias("chance"), "prediction")
+    scored = scored.unionByName(test.where(~whole), allowMissingColumns=True)
     return scored.select(
         "id",
         F.timestamp_seconds("dt").alias("dt"),
         *NOWCAST_FEATURES,
         F.col("label").cast("int").alias("next_rainy"),
-        vector_to_array("probability")[1].alias("rain_probability"),
+        F.col("chance").alias("rain_probability"),
         F.col("prediction").cast("int").alias("predicted_rainy"),
     )
 
 
-# A city's own fit is used once it has this many training pairs; smaller
-# cities use the fit over all pairs.
-MIN_PAIRS = 30
+# Pairs at which a fitted line weighs as much as what it refines.
+PRIOR_PAIRS = 50
 
 
 def _fit(df: DataFrame, *keys) -> DataFrame:
-    """Least-squares line observed = a + b * forecast, from aggregates (per ``keys``)."""
+    """Least-squares line observed = a + b * forecast from aggregates (per ``keys``), and its weight."""
     agg = df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("forecast_temp").alias("mf"),
@@ -112,57 +123,28 @@ def _fit(df: DataFrame, *keys) -> DataFrame:
         F.var_pop("forecast_temp").alias("vf"),
     )
     slope = F.when(F.col("vf") > 0, F.col("cfo") / F.col("vf")).otherwise(F.lit(0.0))
-    return agg.select(*keys, "n", slope.alias("b"), (F.col("mo") - slope * F.col("mf")).alias("a"))
-
-
-def _apply(pairs: DataFrame, train: DataFrame) -> DataFrame:
-    """``pairs`` with ``corrected_temp`` from per-city fits on ``train`` (overall fit for small cities)."""
-    per_city = _fit(train, "city_id").where(F.col("n") >= MIN_PAIRS).select("city_id", "a", "b")
-    overall = _fit(train).first()
-    a0, b0 = (overall["a"], overall["b"]) if overall and overall["n"] else (0.0, 1.0)
-    corrected = F.coalesce(F.col("a"), F.lit(a0)) + F.coalesce(F.col("b"), F.lit(b0)) * F.col("forecast_temp")
-    return (
-        pairs.join(per_city, "city_id", "left")
-        .withColumn("corrected_temp", F.coalesce(corrected, F.col("forecast_temp")))
-        .drop("a", "b")
-    )
-
-
-# The fit is only trusted when it was validated on at least this many pairs.
-MIN_VALIDATION_PAIRS = 100
-
-
-def _fit_helps(train: DataFrame) -> bool:
-    """Whether the fit, learned on the earlier 80% of training time, beats raw forecasts on the rest."""
-    cut = train.agg(F.percentile_approx("dt", 0.8, 10000)).first()[0]
-    if cut is None:
-        return False
-    early, late = train.where(F.col("dt") < cut), train.where(F.col("dt") >= cut)
-    scored = _apply(late, early).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg(F.abs(F.col("corrected_temp") - F.col("observed_temp"))).alias("fit"),
-        F.avg(F.abs(F.col("forecast_temp") - F.col("observed_temp"))).alias("raw"),
-    ).first()
-    return scored["n"] >= MIN_VALIDATION_PAIRS and scored["fit"] is not None and scored["fit"] < scored["raw"]
+    weight = F.col("n") / (F.col("n") + PRIOR_PAIRS)
+    return agg.select(*keys, weight.alias("w"), slope.alias("b"), (F.col("mo") - slope * F.col("mf")).alias("a"))
 
 
 def temp_forecast_correction(history: DataFrame, raw: DataFrame, split_date) -> DataFrame:
-    """Later forecasts corrected by a per-city linear fit of observed on forecast temp from earlier pairs.
+    """Later forecasts corrected by lines of observed on forecast temp that are fitted to earlier pairs.
 
     Forecast errors pull towards the forecast value (a high forecast tends to
-    be too high), so the fitted line shrinks each forecast towards the city's
-    typical observed temperature. The fit is kept only if it beats the raw
-    forecast on the last fifth of the training period, measured on at least
-    100 pairs; otherwise forecasts pass through unchanged.
+    be too high), so a line draws each forecast towards typical observed
+    temperatures. The line over all pairs refines the forecast, and a city's
+    own line refines that, each with a weight that grows with its pairs.
     """
     pairs = temp_pairs(history, raw)
     split = F.lit(epoch_of(split_date))
-    train = pairs.where(F.col("dt") < split)
-    test = pairs.where(F.col("dt") >= split)
-    if _fit_helps(train):
-        scored = _apply(test, train)
-    else:
-        scored = test.withColumn("corrected_temp", F.col("forecast_temp"))
+    train, test = pairs.where(F.col("dt") < split), pairs.where(F.col("dt") >= split)
+    overall = _fit(train).first()
+    forecast = F.col("forecast_temp")
+    line = F.lit(overall["a"] or 0.0) + F.lit(overall["b"] or 0.0) * forecast
+    general = forecast + F.lit(overall["w"] or 0.0) * (line - forecast)
+    scored = test.join(_fit(train, "city_id"), "city_id", "left").withColumn("general", general)
+    own = F.coalesce(F.col("w") * (F.col("a") + F.col("b") * forecast - F.col("general")), F.lit(0.0))
+    scored = scored.withColumn("corrected_temp", F.col("general") + own)
     return scored.select("city_id", "issued_at", "dt", "forecast_temp", "observed_temp", "corrected_temp")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nimbus.functions.json_profile import json_paths, kinds_of
-from nimbus.functions.time import epoch_of, utc_date_of_ts
+from nimbus.functions.time import instant, utc_date_of_ts
 from nimbus.operators import flatten as FL
 from nimbus.operators.parse import accepted
 from nimbus.plans import params as P
@@ -22,7 +22,7 @@ from nimbus.sources.tables import read_table
 def current_conditions(responses: DataFrame, as_of) -> DataFrame:
     """Latest accepted reading per body city id at ``as_of``, one row per reported condition."""
     ok = accepted(responses).where(
-        (F.col("fetched_at") <= F.timestamp_seconds(F.lit(epoch_of(as_of)))) & F.col("doc.id").isNotNull()
+        (F.col("fetched_at") <= instant(as_of)) & F.col("doc.id").isNotNull()
     )
     latest = ok.groupBy(F.col("doc.id").alias("id")).agg(
         F.max(

@@ -22,8 +22,8 @@ WEATHER_ELEMENT = _s(
 
 # Current-weather body. Integer fields reject fractions, so a reading with a
 # fractional humidity is flagged as malformed. sea_level, grnd_level and rain
-# are not among the declared fields; they are read as doubles so that they
-# can never make a body malformed.
+# are not among the declared fields; they are read as text, whatever they
+# hold, so that they can never make a body malformed.
 CURRENT_BODY = _s(
     ("name", T.StringType()),
     ("id", T.LongType()),
@@ -42,8 +42,8 @@ CURRENT_BODY = _s(
             ("temp_max", T.DoubleType()),
             ("pressure", T.IntegerType()),
             ("humidity", T.IntegerType()),
-            ("sea_level", T.DoubleType()),
-            ("grnd_level", T.DoubleType()),
+            ("sea_level", T.StringType()),
+            ("grnd_level", T.StringType()),
         ),
     ),
     ("clouds", _s(("all", T.IntegerType()))),
@@ -58,7 +58,7 @@ CURRENT_BODY = _s(
         ),
     ),
     ("weather", T.ArrayType(WEATHER_ELEMENT)),
-    ("rain", _s(("1h", T.DoubleType()))),
+    ("rain", T.StringType()),
     (CORRUPT_FIELD, T.StringType()),
 )
 

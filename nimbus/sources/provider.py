@@ -10,6 +10,7 @@ request time and is never stored in any column.
 from __future__ import annotations
 
 import datetime as _dt
+import http.client
 import os
 import time
 import urllib.error
@@ -49,11 +50,13 @@ class HttpTransport:
         query["appid"] = os.environ.get(self.key_env, "")
         full = f"{url}?{urllib.parse.urlencode(query)}"
         try:
-            with urllib.request.urlopen(full, timeout=timeout) as resp:
+            try:
+                resp = urllib.request.urlopen(full, timeout=timeout)
+            except urllib.error.HTTPError as err:
+                resp = err
+            with resp:
                 return resp.status, resp.read().decode("utf-8", errors="replace")
-        except urllib.error.HTTPError as err:
-            return err.code, err.read().decode("utf-8", errors="replace")
-        except (urllib.error.URLError, TimeoutError, OSError):
+        except (OSError, http.client.HTTPException):
             return None, None
 
 
