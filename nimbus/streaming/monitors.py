@@ -55,7 +55,12 @@ def _upsert(keys, uri, partition_by=None):
         updates = batch.withColumn("_version", F.lit(batch_id).cast("long"))
         if partition_by:
             updates = updates.withColumn(partition_by, utc_date_of_ts("hour_start"))
-        merge_by_key(batch.sparkSession, updates, uri, keys, ["_version"], partition_by, batch_id)
+        # The merge reads the micro-batch several times; each read would update the state store again.
+        updates = updates.persist()
+        try:
+            merge_by_key(batch.sparkSession, updates, uri, keys, ["_version"], partition_by, batch_id)
+        finally:
+            updates.unpersist()
 
     return write
 
