@@ -184,6 +184,18 @@ def rain_streaks(raw: DataFrame, wet_groups=P.WET_GROUPS) -> DataFrame:
     )
 
 
+def heat_wave_runs(raw: DataFrame, threshold: float = 30.0) -> DataFrame:
+    """Every run of consecutive UTC days per city whose maximum temp reached ``threshold`` (Celsius)."""
+    daily = valid(raw).groupBy("id", utc_date("dt").alias("date")).agg(F.max("temp_max").alias("top"))
+    hot = daily.where(F.col("top") >= threshold)
+    w = Window.partitionBy("id").orderBy("date")
+    islands = hot.withColumn("_grp", F.unix_date("date") - F.row_number().over(w))
+    runs = islands.groupBy("id", "_grp").agg(
+        F.min("date").alias("start_date"), F.count(F.lit(1)).cast("int").alias("days"), F.max("top").alias("peak_temp")
+    )
+    return runs.drop("_grp")
+
+
 def hourly_temp_profile(raw: DataFrame) -> DataFrame:
     """Mean observed temp per city and local hour of day (reading time shifted by its UTC offset)."""
     readings = (
@@ -416,6 +428,11 @@ def rain_streaks_job(spark, data_dir):
     return rain_streaks(_raw(spark, data_dir))
 
 
+@job
+def heat_wave_runs_job(spark, data_dir):
+    return heat_wave_runs(_raw(spark, data_dir))
+
+
 @job
 def hourly_temp_profile_job(spark, data_dir):
     return hourly_temp_profile(_raw(spark, data_dir))
@@ -552,6 +569,12 @@ SELECT id, start AS streak_start, CAST(len AS INTEGER) AS streak_days, CAST(tota
 FROM ranked WHERE rn = 1
 """
 
+HEAT_WAVE_RUNS_SQL = f"""
+WITH d AS (SELECT id, {_D} AS date, max(temp_max) AS top FROM {_V} GROUP BY id, date HAVING max(temp_max) >= 30),
+g AS (SELECT *, date - CAST(row_number() OVER (PARTITION BY id ORDER BY date) AS INTEGER) AS grp FROM d)
+SELECT id, min(date) AS start_date, CAST(count(*) AS INTEGER) AS days, max(top) AS peak_temp FROM g GROUP BY id, grp
+"""
+
 HOURLY_TEMP_PROFILE_SQL = f"""
 WITH r AS (SELECT DISTINCT id, dt, timezone, temp FROM {_V} AND timezone IS NOT NULL)
 SELECT id, CAST(floor(((dt + timezone) % 86400 + 86400) % 86400 / 3600) AS INTEGER) AS local_hour,

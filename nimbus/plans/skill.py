@@ -82,6 +82,24 @@ def rain_forecast_hits(history: DataFrame, raw: DataFrame, wet_groups=P.WET_GROU
     )
 
 
+def rain_probability_calibration(history: DataFrame, raw: DataFrame, wet_groups=P.WET_GROUPS) -> DataFrame:
+    """Per city and tenth of forecast rain probability: the share of slots that turned out wet.
+
+    A probability of 1 belongs to the highest band, 9.
+    """
+    slots = history.where(F.col("pop").between(0, 1)).select("city_id", "issued_at", "dt", "pop").distinct()
+    wet = F.coalesce(F.col("main").isin(list(wet_groups)), F.lit(False)).cast("int")
+    obs = raw.where(F.col("id").isNotNull() & F.col("dt").isNotNull()).groupBy("id", "dt").agg(F.max(wet).alias("wet"))
+    pairs = nearest_match(slots, obs, "city_id", "id", "dt", "dt", ["wet"], MATCH_TOLERANCE)
+    # As a decimal, a value such as 0.3 lies exactly on the edge of its band.
+    tenth = F.floor(F.col("pop").cast("decimal(30,20)") * 10).cast("int")
+    return pairs.groupBy("city_id", F.least(tenth, F.lit(9)).alias("band")).agg(
+        F.count(F.lit(1)).alias("slots"),
+        F.avg("pop").alias("mean_pop"),
+        F.avg("match_wet").alias("wet_share"),
+    )
+
+
 def _inputs(spark, data_dir):
     return read_table(spark, data_dir, "forecast_history"), read_table(spark, data_dir, "current_raw")
 
@@ -101,6 +119,11 @@ def rain_forecast_hits_job(spark, data_dir):
     return rain_forecast_hits(*_inputs(spark, data_dir))
 
 
+@job
+def rain_probability_calibration_job(spark, data_dir):
+    return rain_probability_calibration(*_inputs(spark, data_dir))
+
+
 # DuckDB twins: two as-of joins (at or before, strictly after) and the nearer of the two.
 
 _NEAREST_SQL = """
@@ -145,3 +168,13 @@ SELECT city_id, count(CASE WHEN f = 1 AND ov = 1 THEN 1 END) AS hits,
        count(CASE WHEN f = 0 AND ov = 0 THEN 1 END) AS correct_dry
 FROM pairs GROUP BY city_id
 """
+
+RAIN_PROBABILITY_CALIBRATION_SQL = f"""
+WITH s AS (SELECT DISTINCT city_id, issued_at, dt, pop FROM forecast_history WHERE pop BETWEEN 0 AND 1),
+o AS (SELECT id, dt, max(CASE WHEN main IN ('Rain', 'Drizzle', 'Thunderstorm') THEN 1 ELSE 0 END) AS v
+      FROM current_raw WHERE id IS NOT NULL AND dt IS NOT NULL GROUP BY id, dt),
+{_NEAREST_SQL}
+SELECT city_id, CAST(least(floor(CAST(CAST(pop AS VARCHAR) AS DECIMAL(30, 20)) * 10), 9) AS INTEGER) AS band,
+       count(*) AS slots, avg(pop) AS mean_pop, avg(ov) AS wet_share
+FROM pairs GROUP BY city_id, band
+"""

@@ -3,7 +3,7 @@
 import pytest
 
 from nimbus.functions.time import epoch_of
-from nimbus.jobs import current, forecast
+from nimbus.jobs import current, forecast, views
 from nimbus.plans import forecasts, history, locations, observed, responses, skill
 from nimbus.plans import params as P
 
@@ -50,6 +50,7 @@ CASES = [
     (observed, "hourly_gap_fill"),
     (observed, "feels_like_gap"),
     (observed, "sunshine_share"),
+    (observed, "heat_wave_runs"),
     (current, "route_responses"),
     (current, "flatten_current"),
     (responses, "flatten_current_outer"),
@@ -71,6 +72,8 @@ CASES = [
     (skill, "forecast_skill_by_lead"),
     (skill, "forecast_bias_by_city"),
     (skill, "rain_forecast_hits"),
+    (skill, "rain_probability_calibration"),
+    (views, "collected"),
     (current, "curate_trusted"),
     (current, "conform_raw_types"),
     (current, "clean_nulls"),
