@@ -1,5 +1,6 @@
 """Learned models on held-out data, and approximate answers against exact brute force."""
 
+import datetime
 import math
 
 import pandas as pd
@@ -47,6 +48,21 @@ def test_rain_nowcast_held_out_accuracy(spark, sf001):
     assert agg.acc >= max(agg.rate, 1 - agg.rate) - 0.05
 
 
+def test_rain_nowcast_learns_from_humidity(spark):
+    # Made-up readings in which humid air means rain at the next reading.
+    rows, hour = [], 3600
+    for city in range(4):
+        humid = [(city * 7 + i * i) % 5 < 2 for i in range(200)]
+        for i in range(200):
+            main = "Rain" if i and humid[i - 1] else "Clear"
+            rows.append((city, 1_700_000_000 + i * hour, 90 if humid[i] else 40, 1010 + i % 3, i % 7, float(i % 4), main))
+    raw = spark.createDataFrame(rows, "id long, dt long, humidity int, pressure int, clouds int, speed double, main string")
+    split = datetime.datetime.fromtimestamp(1_700_000_000 + 120 * hour, datetime.timezone.utc)
+    out = M.rain_nowcast_model(raw, split).toPandas()
+    rate = out.next_rainy.mean()
+    assert (out.next_rainy == out.predicted_rainy).mean() > max(rate, 1 - rate) + 0.2
+
+
 def test_approx_quantiles_within_rank_error(spark, sf001):
     got = O.approx_temp_quantiles_job(spark, sf001).toPandas().set_index("id")
     raw = read_table(spark, sf001, "current_raw").toPandas()
