@@ -14,6 +14,8 @@ import unicodedata
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -40,41 +42,49 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 class WordEncoder:
     """Token ids of a text by a vocabulary that marks word ends, with the ids of each known word kept.
 
-    Every word is encoded by the tokenizer itself, many words per call; its
-    word-end marks tell where one word's ids end and the next one's begin.
+    A new word is cut into the pieces that the vocabulary never joins, and only
+    pieces that are new too are encoded, many per call; the word-end marks tell
+    where one piece's ids end and the next one's begin.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.tokenizer.no_truncation()
-        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.whole, self.normalized = Tokenizer.from_file(path), Tokenizer.from_file(path)
+        self.normalized.normalizer = None
+        for tokenizer in (self.whole, self.normalized):
+            tokenizer.encode_special_tokens = True
+            tokenizer.no_truncation()
+        vocabulary = self.whole.get_vocab(with_added_tokens=True)
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {}
 
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+    @staticmethod
+    def _ids(tokenizer, text: str) -> np.ndarray:
+        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def _learn(self, words: list[str]) -> None:
-        ids = self._ids(" ".join(words))
+        known, split = self.known, list(map(PIECES.findall, words))
+        pieces = [p for p in dict.fromkeys(chain.from_iterable(split)) if p not in known]
+        ids = self._ids(self.normalized, " ".join(pieces))
         cuts = np.flatnonzero(self.ends[ids]) + 1
-        last = np.cumsum([len(PIECES.findall(w)) for w in words]) - 1
-        if last[-1] + 1 != len(cuts) or cuts[-1] != len(ids):
-            self.known.update((w, self._ids(w).tobytes()) for w in words)
+        if len(cuts) != len(pieces):
+            known.update((w, self._ids(self.normalized, w).tobytes()) for w in words)
             return
         data, at = ids.tobytes(), 0
-        for word, cut in zip(words, (cuts[last] * 4).tolist()):
-            self.known[word] = data[at:cut]
+        for piece, cut in zip(pieces, (cuts * 4).tolist()):
+            known[piece] = data[at:cut]
             at = cut
+        for word, parts in zip(words, split):
+            if len(parts) != 1:
+                known[word] = b"".join([known[p] for p in parts])
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
         if any(c in text for c in NOT_BLANK):
-            return self._ids(text).tobytes()
+            return self._ids(self.whole, text).tobytes()
         words = unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower().split()
         try:
             return b"".join(map(self.known.__getitem__, words))
@@ -85,6 +95,12 @@ class WordEncoder:
             return b"".join(map(self.known.__getitem__, words))
 
 
+@cache
+def word_encoder(path: str) -> WordEncoder:
+    """One encoder for all tasks of a Python process, so that later tasks know the words of earlier ones."""
+    return WordEncoder(path)
+
+
 class RoomTree:
     """Segment tree over remaining room (0 to ``size``): the least room of at least n with an open window."""
 
@@ -158,7 +174,7 @@ def pack_documents(
         return out, first + max(w for w, _ in spots) + 1
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = WordEncoder(path)
+        encoder = word_encoder(path)
         pieces, held, next_id = [], 0, TaskContext.get().partitionId() << 40
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].array, batch["text"].array):
