@@ -28,8 +28,8 @@ from nimbus.sources.tables import read_table
 
 WINDOW = 4096
 END_ID = 2
-GROUP_TOKENS = 1 << 22
-CACHE_WORDS = 1_000_000
+GROUP_TOKENS = 1 << 21
+CACHE_WORDS = 400_000
 SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 #: Characters at which Python splits words and the vocabulary doesn't.
@@ -51,27 +51,25 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.whole, self.normalized = Tokenizer.from_file(path), Tokenizer.from_file(path)
-        self.normalized.normalizer = None
-        for tokenizer in (self.whole, self.normalized):
-            tokenizer.encode_special_tokens = True
-            tokenizer.no_truncation()
-        vocabulary = self.whole.get_vocab(with_added_tokens=True)
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.no_truncation()
+        self.normalizer, self.tokenizer.normalizer = self.tokenizer.normalizer, None
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {}
 
-    @staticmethod
-    def _ids(tokenizer, text: str) -> np.ndarray:
-        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def _learn(self, words: list[str]) -> None:
         known, split = self.known, list(map(PIECES.findall, words))
         pieces = [p for p in dict.fromkeys(chain.from_iterable(split)) if p not in known]
-        ids = self._ids(self.normalized, " ".join(pieces))
+        ids = self._ids(" ".join(pieces))
         cuts = np.flatnonzero(self.ends[ids]) + 1
         if len(cuts) != len(pieces):
-            known.update((w, self._ids(self.normalized, w).tobytes()) for w in words)
+            known.update((w, self._ids(w).tobytes()) for w in words)
             return
         data, at = ids.tobytes(), 0
         for piece, cut in zip(pieces, (cuts * 4).tolist()):
@@ -84,7 +82,7 @@ class WordEncoder:
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
         if any(c in text for c in NOT_BLANK):
-            return self._ids(self.whole, text).tobytes()
+            return self._ids(self.normalizer.normalize_str(text)).tobytes()
         words = unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower().split()
         try:
             return b"".join(map(self.known.__getitem__, words))
@@ -170,7 +168,7 @@ def pack_documents(
         out["sequence_id"] = [first + w for w, _ in spots]
         out["offset"] = [o for _, o in spots]
         if with_ids:
-            out["ids"] = [np.frombuffer(p[5], "<u4").astype(np.int32) for p in pieces]
+            out["ids"] = [np.frombuffer(p[5], "<i4") for p in pieces]
         return out, first + max(w for w, _ in spots) + 1
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
