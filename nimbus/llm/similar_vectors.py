@@ -1,11 +1,8 @@
-"""Near-duplicate vectors by NN-descent: neighbours of neighbours are compared until the lists are good.
-
-Neighbour lists start from cells of a few random hyperplane cuts. In each round
-all neighbours of a vector, in either direction, are compared with each other.
-A list that holds nothing but links is saturated and may grow. The recall of
-links is audited against all vectors for a fixed number of them, and a round
-follows while any is missed. Vectors whose lists are still saturated lie in
-dense groups, where links are counted block by block instead.
+"""Near-duplicate vectors: all vectors that may link are compared in blocks, and no pair leaves its block.
+
+Equal vectors are compared once and count as often as they occur. A block gives
+the number of links of each vector and one edge to the component it has within
+the block, so a large group of near copies yields few rows.
 """
 
 from __future__ import annotations
@@ -23,16 +20,8 @@ from nimbus.session import job
 from nimbus.sources.tables import read_table
 
 LINK_FROM = 0.93
-NEIGHBOURS = 8
-CUTS = 8
-CELL = 64
-SLICE = 256
-BLOCK = 1024
-AUDITED = 64
-ROUNDS = 2
-MOST_ROUNDS = 8
-BITS = 30
-NEAR = "id long, near array<struct<far: double, id: long>>"
+BLOCK = 2048
+SLAB = 256
 
 
 def _units(vectors: pd.Series) -> np.ndarray:
@@ -40,105 +29,48 @@ def _units(vectors: pd.Series) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _codes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """For each cut, the sides of ``BITS`` fixed hyperplanes on which a vector lies, as one number."""
-    for batch in batches:
-        for _, rows in batch.groupby("size"):
-            planes = np.random.default_rng(11).standard_normal((rows["size"].iloc[0], CUTS * BITS))
-            sides = (_units(rows["vector"]) @ planes > 0).reshape(len(rows), CUTS, BITS)
-            yield pd.DataFrame({"id": rows["id"], "codes": list(sides @ (1 << np.arange(BITS)[::-1]))})
+def _join_roots(root: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Point both ends of every pair, and all that point to the same places, to the smallest of them."""
+    while (apart := root[i] != root[j]).any():
+        i, j = i[apart], j[apart]
+        low = np.minimum(root[i], root[j])
+        np.minimum.at(root, np.concatenate([root[i], root[j]]), np.concatenate([low, low]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
 
 
 def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The nearest vectors of each vector within its cell, as many as its list may hold."""
-    for rows, groups in whole_groups(batches, ["cell", "slice"]):
-        ids, keep, out = rows["id"].to_numpy(), rows["keep"].to_numpy(), []
-        for group in groups:
-            if group.stop - group.start < 2:
-                continue
-            unit = _units(rows["vector"][group])
-            far = np.round(1 - unit @ unit.T, 12)
-            np.fill_diagonal(far, np.inf)
-            order, own = np.argsort(far, axis=1, kind="stable"), ids[group]
-            for i, most in enumerate(keep[group]):
-                best = order[i, : min(most, len(own) - 1)]
-                out.append((own[i], [(f, n) for f, n in zip(far[i, best].tolist(), own[best].tolist())]))
-        yield pd.DataFrame(out, columns=["id", "near"])
-
-
-def _nearest_in_cells(cells: DataFrame, vectors: DataFrame, lists: DataFrame | None) -> DataFrame:
-    """Compare the members of each cell (cell, label, id) and merge what is found into the lists.
-
-    Cells beyond ``SLICE`` members are cut at random; other cells and rounds bring the parts together.
-    """
-    counts = cells.groupBy("cell").agg(F.count("*").alias("members"))
-    dealt = cells.join(counts, "cell").where("members > 1")
-    dealt = dealt.withColumn("slice", F.pmod(F.xxhash64("id", "cell"), F.ceil(F.col("members") / SLICE)))
-    size = F.lit(NEIGHBOURS) if lists is None else F.coalesce("keep", F.lit(NEIGHBOURS))
-    known = vectors if lists is None else vectors.join(lists.select("id", "keep"), "id", "left")
-    rows = dealt.select("cell", "slice", "id").join(known.select("id", "vector", size.alias("keep")), "id")
-    rows = rows.repartition("cell", "slice").sortWithinPartitions("cell", "slice")
-    found = rows.mapInPandas(_compare, NEAR)
-    if lists is not None:
-        found = found.unionByName(lists.select("id", "near"))
-    merged = found.groupBy("id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("near")))).alias("near"))
-    if lists is not None:
-        merged = merged.join(lists.select("id", "keep"), "id", "left")
-    else:
-        merged = merged.withColumn("keep", F.lit(None).cast("int"))
-    held = F.coalesce("keep", F.lit(NEIGHBOURS))
-    full = (F.size("near") >= held) & (F.element_at("near", F.least(held, F.size("near")))["far"] <= 1 - LINK_FROM)
-    merged = merged.withColumn("keep", F.when(full, held * 2).otherwise(held).cast("int"))
-    return stored(merged.select("id", F.slice("near", F.lit(1), F.col("keep")).alias("near"), "keep", full.alias("dense")), "neighbours")
-
-
-def _links(lists: DataFrame) -> DataFrame:
-    """Both directions of every listed pair that reaches the cosine."""
-    pairs = lists.select(F.col("id").alias("a"), F.explode("near").alias("n")).where(F.col("n.far") <= 1 - LINK_FROM)
-    pairs = pairs.select("a", F.col("n.id").alias("b"))
-    return pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-
-
-def links_of_sample(vectors: DataFrame, rows: int = AUDITED) -> DataFrame:
-    """All true links (a, b) of ``rows`` vectors a, found by comparing them with every vector."""
-    sample = vectors.orderBy(F.xxhash64("id"), "id").limit(rows).collect()
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for (label, size), part in batch.groupby(["label", "size"]):
-                asked = [r for r in sample if r["label"] == label and r["size"] == size]
-                if asked:
-                    close = _units([r["vector"] for r in asked]) @ _units(part["vector"]).T >= LINK_FROM
-                    i, j = np.nonzero(close)
-                    found = pd.DataFrame({"a": np.array([r["id"] for r in asked])[i], "b": part["id"].to_numpy()[j]})
-                    yield found[found["a"] != found["b"]]
-
-    return vectors.mapInPandas(search, "a long, b long")
-
-
-def _count_block(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for rows, groups in whole_groups(batches, ["part", "slice_a", "slice_b"]):
-        ids, own, out = rows["id"].to_numpy(), rows["own"].to_numpy(), []
+    """Links of each vector between the two slices of its block, and a vector of its component there."""
+    for rows, groups in whole_groups(batches, ["cell", "slice_a", "slice_b"]):
+        ids, copies, own, out = rows["id"].to_numpy(), rows["copies"].to_numpy(), rows["own"].to_numpy(), []
         for group in groups:
-            first, unit = own[group] == rows["slice_a"][group.start], _units(rows["vector"][group])
-            if rows["slice_a"][group.start] == rows["slice_b"][group.start]:
-                out.append((ids[group], (unit @ unit.T >= LINK_FROM).sum(1) - 1))
-            else:
-                close = unit[first] @ unit[~first].T >= LINK_FROM
-                out += [(ids[group][first], close.sum(1)), (ids[group][~first], close.sum(0))]
-        yield pd.DataFrame({"id": np.concatenate([o[0] for o in out]), "links": np.concatenate([o[1] for o in out])})
-
-
-def _dense_counts(dense: DataFrame, links: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Links between vectors of dense groups: the group's vectors are compared in blocks and only counts leave."""
-    parts = connected_components(links).withColumnRenamed("component_id", "part").join(dense, "id", "left_semi")
-    sizes = parts.groupBy("part").agg(F.ceil(F.count("*") / BLOCK).alias("slices"))
-    rows = parts.join(sizes, "part").withColumn("own", F.pmod(F.xxhash64("id"), F.col("slices")))
+            unit, times, size = _units(rows["vector"][group]), copies[group], group.stop - group.start
+            one, other = (np.flatnonzero(own[group] == rows[side][group.start]) for side in ("slice_a", "slice_b"))
+            links, root = np.zeros(size, np.int64), np.arange(size)
+            for start in range(0, len(one), SLAB):
+                i, j = np.nonzero(unit[one[start : start + SLAB]] @ unit[other].T >= LINK_FROM)
+                i, j = one[start + i], other[j]
+                if rows["slice_a"][group.start] == rows["slice_b"][group.start]:
+                    i, j = i[i < j], j[i < j]
+                np.add.at(links, i, times[j])
+                np.add.at(links, j, times[i])
+                root = _join_roots(root, i, j)
+            linked = links > 0
+            out.append(pd.DataFrame({"id": ids[group][linked], "links": links[linked], "near": ids[group][root[linked]]}))
+        yield pd.concat(out)
+
+
+def _linked(cells: DataFrame, vectors: DataFrame, block: int) -> DataFrame:
+    """(id, links, near) from comparing all members of each cell (cell, id), cut into slices of about ``block``."""
+    counts = cells.groupBy("cell").agg(F.count("*").alias("members")).where("members > 1")
+    rows = cells.join(counts.select("cell", F.ceil(F.col("members") / block).alias("slices")), "cell")
+    rows = rows.withColumn("own", F.pmod(F.xxhash64("id"), F.col("slices")))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-    rows = rows.select("part", F.least("own", "other").alias("slice_a"), F.greatest("own", "other").alias("slice_b"), "id", "own")
-    keys = ["part", "slice_a", "slice_b"]
-    rows = rows.join(vectors.select("id", "vector"), "id").repartition(*keys).sortWithinPartitions(*keys)
-    return rows.mapInPandas(_count_block, "id long, links long").groupBy("id").agg(F.sum("links").alias("links"))
+    rows = rows.select("cell", F.least("own", "other").alias("slice_a"), F.greatest("own", "other").alias("slice_b"), "id", "own")
+    keys = ["cell", "slice_a", "slice_b"]
+    rows = rows.join(vectors.select("id", "vector", "copies"), "id").repartition(*keys).sortWithinPartitions(*keys)
+    return rows.mapInPandas(_compare, "id long, links long, near long")
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
@@ -150,7 +82,7 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     return one.select(F.col("vec_id").alias("id"), "r.label", F.col("r.embedding").alias("vector"), F.size("r.embedding").alias("size"))
 
 
-def near_duplicate_vectors(vectors: DataFrame) -> DataFrame:
+def near_duplicate_vectors(vectors: DataFrame, block: int = BLOCK) -> DataFrame:
     """vec_id, n_links, component_id and kept for every row of (vec_id, label, embedding).
 
     Vectors of one label and length link at a cosine of at least 0.93. Rows
@@ -159,32 +91,17 @@ def near_duplicate_vectors(vectors: DataFrame) -> DataFrame:
     """
     rows = vectors.select("vec_id", "label", "embedding")
     usable = stored(usable_vectors(rows), "vectors")
-    depth = F.greatest(F.lit(0), F.least(F.lit(BITS), F.ceil(F.log2(F.count("*") / CELL)))).cast("int")
-    depths = usable.groupBy("label", "size").agg(depth.alias("depth"))
-    codes = usable.mapInPandas(_codes, "id long, codes array<long>").join(usable.select("id", "label", "size"), "id")
-    cut = codes.join(depths, ["label", "size"]).select("id", "label", "size", "depth", F.posexplode("codes").alias("cut", "code"))
-    side = F.floor(F.col("code") / F.pow(F.lit(2), F.lit(BITS) - F.col("depth")))
-    lists = _nearest_in_cells(cut.select("id", F.xxhash64("label", "size", "cut", side).alias("cell")), usable, None)
-
-    truth = stored(links_of_sample(usable), "audited-links")
-    for done in range(1, MOST_ROUNDS + 1):
-        ways = lists.select(F.col("id").alias("cell"), F.explode("near.id").alias("id"))
-        ways = ways.unionByName(ways.select(F.col("id").alias("cell"), F.col("cell").alias("id")))
-        cells = ways.unionByName(lists.select(F.col("id").alias("cell"), "id")).distinct()
-        lists = _nearest_in_cells(cells, usable, lists)
-        links = stored(_links(lists), "vector-links")
-        dense = lists.where("dense").select("id")
-        missed = truth.join(links, ["a", "b"], "left_anti").join(dense, F.col("a") == F.col("id"), "left_anti")
-        if done >= ROUNDS and missed.isEmpty():
-            break
-
-    flag = dense.withColumn("dense", F.lit(True))
-    ends = links.join(flag.withColumnRenamed("id", "a"), "a", "left").withColumnRenamed("dense", "dense_a")
-    ends = ends.join(flag.withColumnRenamed("id", "b"), "b", "left")
-    single = ends.where("dense_a is null or dense is null").groupBy(F.col("a").alias("id")).agg(F.count("*").alias("links"))
-    inner = ends.where("dense_a and dense").select("a", "b")
-    counts = single.unionByName(_dense_counts(dense, inner, usable)).groupBy("id").agg(F.sum("links").alias("n_links"))
-    found = connected_components(links).join(counts, "id").withColumnRenamed("id", "vec_id")
+    equal = usable.groupBy("label", "size", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    equal = stored(equal, "distinct-vectors")
+    cells = equal.select(F.xxhash64("label", "size").alias("cell"), "id")
+    linked = stored(_linked(cells, equal, block), "vector-links")
+
+    links = linked.groupBy("id").agg(F.sum("links").alias("links"))
+    parts = connected_components(linked.select(F.col("id").alias("a"), F.col("near").alias("b")))
+    found = equal.join(links, "id", "left").join(parts, "id", "left").select(
+        "label", "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component_id", "id").alias("component_id")
+    )
+    found = usable.join(found, ["label", "vector"]).select(F.col("id").alias("vec_id"), "n_links", "component_id")
     component = F.coalesce("component_id", "vec_id")
     return rows.select("vec_id").join(found, "vec_id", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), (F.col("vec_id") == component).alias("kept")

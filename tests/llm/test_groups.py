@@ -1,6 +1,7 @@
 """Joins and groupings against brute force, on small rows made up for the tests."""
 
 import numpy as np
+import pytest
 
 from nimbus.llm.reply_trees import best_branches, format_turns, read_turns
 from nimbus.llm.similar_texts import similar_text_groups
@@ -53,6 +54,17 @@ def test_similar_vectors_match_brute_force(spark):
     assert {r["vec_id"]: r["n_links"] for r in found} == {a: sum(linked(a, b) for b in range(94)) for a in range(94)}
 
 
+@pytest.mark.parametrize("copies, noise", [(12, 0), (300, 0), (300, 1e-3)])
+def test_neighbouring_groups_of_copies_link(spark, copies, noise):
+    rng = np.random.default_rng(7)
+    one, other = np.linalg.qr(rng.standard_normal((64, 2)))[0].T
+    centres = np.repeat([one, 0.95 * one + np.sqrt(1 - 0.95**2) * other], copies, axis=0)
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(centres + noise * rng.standard_normal(centres.shape))]
+    found = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert {(r["n_links"], r["component_id"]) for r in found} == {(2 * copies - 1, 0)}
+    assert [r["vec_id"] for r in found if r["kept"]] == [0]
+
+
 def test_archive_gives_records_back(spark, scratch_dir):
     rows = [(3, "http://a.example/", "<p>é</p>"), (1, "http://b.example/", "<p>é</p>"), (2, None, None), (4, "u\nv", "\r\n\r\n")]
     stored = store_pages(spark.createDataFrame(rows, "page_id long, url string, html string"), scratch_dir + "/archive")
