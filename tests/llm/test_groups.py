@@ -1,11 +1,12 @@
 """Joins and groupings against brute force, on small rows made up for the tests."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from nimbus.llm.reply_trees import best_branches, format_turns, read_turns
 from nimbus.llm.similar_texts import similar_text_groups
-from nimbus.llm.similar_vectors import near_duplicate_vectors
+from nimbus.llm.similar_vectors import BLOCK, near_duplicate_vectors
 from nimbus.llm.web_archive import read_pages, store_pages, warc_records
 
 
@@ -65,6 +66,22 @@ def test_neighbouring_groups_of_copies_link(spark, copies, noise):
     assert [r["vec_id"] for r in found if r["kept"]] == [0]
 
 
+@pytest.mark.parametrize("block", [BLOCK, 256])
+def test_every_isolated_pair_of_many_vectors_is_found(spark, block):
+    """In one comparison of all vectors, and in cells where blocks are small."""
+    rng = np.random.default_rng(8)
+    vectors = rng.standard_normal((30_000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    one, aside = vectors[:600], rng.standard_normal((600, 64))
+    aside -= (aside * one).sum(1, keepdims=True) * one
+    vectors[-600:] = 0.94 * one + np.sqrt(1 - 0.94**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    rows = pd.DataFrame({"vec_id": range(30_000), "embedding": list(vectors), "label": 1})
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    found = near_duplicate_vectors(table, block).where("n_links > 0").toPandas().set_index("vec_id")
+    assert (found["n_links"] == 1).all() and len(found) == 1200
+    assert (found["component_id"][range(29_400, 30_000)] == range(600)).all()
+
+
 def test_archive_gives_records_back(spark, scratch_dir):
     rows = [(3, "http://a.example/", "<p>é</p>"), (1, "http://b.example/", "<p>é</p>"), (2, None, None), (4, "u\nv", "\r\n\r\n")]
     stored = store_pages(spark.createDataFrame(rows, "page_id long, url string, html string"), scratch_dir + "/archive")
