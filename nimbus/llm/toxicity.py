@@ -30,7 +30,11 @@ STEM = range(3, 13)
 FUZZY_FROM = 5
 WINDOW = 6
 QUOTED = 0.35
-QUOTES = "\"'“”„«»‘’‚"
+#: A pair of quotation marks and what is between. An apostrophe in a word is no mark, and neither is a straight mark that stands free.
+QUOTATION = re.compile(
+    r"""(?<!\w)"(?=\S)[^"]*(?<=\S)"(?!\w)|(?<!\w)'(?=\S)(?:[^']|(?<=\w)'(?=\w))*(?<=\S)'(?!\w)"""
+    r"""|“[^”]*”|„[^“”]*[“”]|«[^»]*»|‘(?:[^’]|(?<=\w)’(?=\w))*’(?!\w)|‚[^‘’]*[‘’]"""
+)
 REPORTING = frozenset("said says wrote called quote quoted word term sagte schrieb nannte dit écrit dijo escribió".split())
 WORD = re.compile(r"[^\W\d_]+")
 CACHE_WORDS = 1_000_000
@@ -161,12 +165,11 @@ def learn_lexicon(texts: list[str], labels: list[int]) -> Lexicon:
 
 def context_weight(words: list[re.Match], i: int, text: str) -> float:
     """1 for a term in plain speech; ``QUOTED`` in quotation marks or soon after a word of reporting."""
-    left, right = words[max(0, i - WINDOW)].start(), words[min(len(words) - 1, i + WINDOW)].end()
-    before, after = text[left : words[i].start()], text[words[i].end() : right]
-    opened = any(before.count(q) % 2 for q in "\"'") or any(q in before for q in "“„«‘‚")
-    closed = any(q in after for q in QUOTES)
+    left = words[i - WINDOW - 1].end() if i > WINDOW else 0
+    right = words[i + WINDOW + 1].start() if i + WINDOW + 1 < len(words) else len(text)
+    quoted = any(q.start() < words[i].start() and words[i].end() < q.end() for q in QUOTATION.finditer(text, left, right))
     reported = any(w[0] in REPORTING for w in words[max(0, i - WINDOW) : i])
-    return QUOTED if opened and closed or reported else 1.0
+    return QUOTED if quoted or reported else 1.0
 
 
 class Scorer:

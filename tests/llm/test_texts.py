@@ -73,6 +73,15 @@ def test_misspelled_and_quoted_terms():
     assert plain > misspelled > 0.5 > quoted > 0 == scorer.score("a kind word")[0]
 
 
+def test_only_a_pair_of_quotation_marks_quotes():
+    """The sentences are made up for the test."""
+    scorer = toxicity.Scorer(toxicity.Lexicon({"idiot": 0.9}))
+    plain = ["you're an idiot and you don't know it", "you’re an idiot and you don’t know it", '"go" you idiot "now"', "the dogs' idiot, the cats' idiot"]
+    quoted = ['"idiot" is rude', "'you're an idiot' is rude", "so “you’re an idiot” is rude", "« idiot » est impoli", "„idiot“ ist grob", "‘you’re an idiot’ is rude"]
+    assert scorer.table(plain)["predicted"].tolist() == [1] * len(plain)
+    assert scorer.table(quoted)["predicted"].tolist() == [0] * len(quoted)
+
+
 def test_held_out_accuracy(spark, sf001):
     docs, labels = read_table(spark, sf001, "documents"), read_table(spark, sf001, "labels")
     found = language.identify_languages(docs, language.train_languages(docs)).join(docs.select("doc_id", "lang"), "doc_id")
