@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 import pandas as pd
@@ -28,6 +29,9 @@ KNOWN_TERMS = ("idiot", "moron", "scum", "stupid", "loser", "clown", "trash", "p
 KNOWN_WEIGHT = 0.9
 STEM = range(3, 13)
 FUZZY_FROM = 5
+#: Factor of a misspelled term without training, and how many misspelled uses to expect for each correct one.
+MISSPELLED = 2 / 3
+MISSPELLED_SHARE = 0.1
 WINDOW = 6
 QUOTED = 0.35
 #: A pair of quotation marks and what is between. An apostrophe in a word is no mark, and neither is a straight mark that stands free.
@@ -103,10 +107,10 @@ class FuzzyTrie:
 
 @dataclass
 class Lexicon:
-    """Weight of each term (how surely it marks a toxic text), of a misspelled one, and clean look-alikes."""
+    """Weight of each term (how surely it marks a toxic text), factors for misspelled ones, and clean look-alikes."""
 
     weights: dict[str, float]
-    misspelled: float = 0.6
+    misspelled: dict[str, float] = field(default_factory=dict)
     clean: frozenset = frozenset()
     trie: FuzzyTrie = field(init=False)
 
@@ -117,7 +121,7 @@ class Lexicon:
         found = self.trie.match(word)
         if not found or found[1] and word in self.clean:
             return 0.0
-        return self.weights[found[0]] * (self.misspelled if found[1] else 1)
+        return self.weights[found[0]] * (self.misspelled.get(found[0], MISSPELLED) if found[1] else 1)
 
 
 def learn_lexicon(texts: list[str], labels: list[int]) -> Lexicon:
@@ -150,17 +154,36 @@ def learn_lexicon(texts: list[str], labels: list[int]) -> Lexicon:
         weights[stem] = (len(holders[stem]) + 1) / (len(holders[stem]) + avoided[stem] + 1.5)
         left -= holders.pop(stem)
         holders = {s: h for s, h in holders.items() if len(h & left) >= least}
-    trie, plain, seen, alike, wrong = FuzzyTrie(weights), set(), set(), set(), 0
+    trie = FuzzyTrie(weights)
+    return Lexicon(weights, *_misspelled_factors(trie, weights, toxic, clean))
+
+
+def _misspelled_factors(trie: FuzzyTrie, terms: Iterable[str], toxic: list[set], clean: list[str]) -> tuple[dict, frozenset]:
+    """For each term the share of toxic texts among those with a misspelling of it, and all clean look-alikes.
+
+    Look-alikes in one half of the clean texts are known when the other half is
+    counted, as they are when new texts are scored.
+    """
+    uses, right, wrong = Counter(), Counter(), Counter()
+    for words in toxic:
+        found = {m for w in words if (m := trie.match(w))}
+        uses.update(t for t, edits in found if not edits)
+        right.update(t for t, edits in found if edits)
+    plain, seen, alike = set(), set(), set()
     for i, text in enumerate(clean):
         new = set(WORD.findall(text)) - plain
-        near = {w for w in new if (m := trie.match(w)) and m[1]}
-        plain |= new - near
-        alike |= near
+        near = {w: m[0] for w in new if (m := trie.match(w)) and m[1]}
+        plain |= new - near.keys()
+        alike |= near.keys()
         if i % 2:
-            seen |= near
+            seen |= near.keys()
         else:
-            wrong += not near <= seen
-    return Lexicon(weights, 1.2 / (1.2 + 0.6 + wrong), frozenset(alike))
+            wrong.update({t for w, t in near.items() if w not in seen})
+    factors = {}
+    for term in terms:
+        hits = max(right[term], MISSPELLED_SHARE * uses[term])
+        factors[term] = (hits + 2 * MISSPELLED) / (hits + 2 * wrong[term] + 2)
+    return factors, frozenset(alike)
 
 
 def context_weight(words: list[re.Match], i: int, text: str) -> float:

@@ -73,6 +73,14 @@ def test_misspelled_and_quoted_terms():
     assert plain > misspelled > 0.5 > quoted > 0 == scorer.score("a kind word")[0]
 
 
+def test_misspelled_terms_count_after_training(spark, sf001):
+    """The sentences are made up for the test."""
+    docs, labels = read_table(spark, sf001, "documents"), read_table(spark, sf001, "labels")
+    scorer = toxicity.Scorer(toxicity.train_toxicity(docs, labels))
+    texts = ["you morron there", "such a worthles thing", "what an iddiot", "what an idea"]
+    assert scorer.table(texts)["predicted"].tolist() == [1, 1, 1, 0]
+
+
 def test_only_a_pair_of_quotation_marks_quotes():
     """The sentences are made up for the test."""
     scorer = toxicity.Scorer(toxicity.Lexicon({"idiot": 0.9}))
