@@ -1,7 +1,7 @@
 """Toxicity by a lexicon that also matches misspelled terms, with each hit weighed by its context.
 
-The lexicon holds ordinary insults and the word stems that labelled toxic
-documents share and clean ones lack. A word is run through the intersection of
+The lexicon holds the word stems that labelled toxic documents share and clean
+ones lack. A word is run through the intersection of
 the lexicon's trie with a Levenshtein automaton, so one edit in a longer term
 still matches, unless clean documents use that spelling. A hit in quotation
 marks or after a word of reporting counts for less than a hit in plain speech.
@@ -24,10 +24,9 @@ from nimbus.sources.tables import read_table
 
 TRAIN_ROWS = 4000
 TOXIC_FROM = 0.5
-#: Ordinary English insults that are known before any training.
-KNOWN_TERMS = ("idiot", "moron", "scum", "stupid", "loser", "clown", "trash", "pathetic", "worthless", "disgusting")
-KNOWN_WEIGHT = 0.9
 STEM = range(3, 13)
+ACCIDENT = 0.01
+COMMON = 0.05
 FUZZY_FROM = 5
 #: Factor of a misspelled term without training, and how many misspelled uses to expect for each correct one.
 MISSPELLED = 2 / 3
@@ -127,8 +126,9 @@ class Lexicon:
 def learn_lexicon(texts: list[str], labels: list[int]) -> Lexicon:
     """Terms from labelled texts: stems that cover toxic texts and hardly ever stand in clean ones.
 
-    Each step takes the stem that explains most toxic texts not yet explained,
-    so words that merely accompany a term are never taken. Equal texts count once.
+    Each step takes the stem that explains most toxic texts not yet explained.
+    Of the others, those are added that stand in too many toxic texts to do so by
+    accident or because one text has near copies. Equal texts count once.
     """
     rows = sorted({t.lower(): y for t, y in zip(texts, labels)}.items())
     toxic = [set(WORD.findall(t)) for t, y in rows if y == 1]
@@ -144,16 +144,21 @@ def learn_lexicon(texts: list[str], labels: list[int]) -> Lexicon:
         words = set(WORD.findall(text))
         avoided.update({s for word in words for size in STEM if size <= len(word) and (s := word[:size]) in holders})
     holders = {s: h for s, h in holders.items() if avoided[s] <= 0.05 * len(h)}
-    weights = {t: KNOWN_WEIGHT for t in KNOWN_TERMS}
-    known = FuzzyTrie(weights)
-    left = {i for i, words in enumerate(toxic) if not any((m := known.match(w)) and m[1] == 0 for w in words)}
+    weight = {s: (len(h) + 1) / (len(h) + avoided[s] + 1.5) for s, h in holders.items()}
+    often = [s for s, h in holders.items() if len(h) >= COMMON * len(toxic)]
+    common = [s for s in often if len(holders) * (len(toxic) / len(rows)) ** len(holders[s]) < ACCIDENT]
+    common.sort(key=lambda s: (len(holders[s]), len(s), s), reverse=True)
+    weights, left = {}, set(range(len(toxic)))
     while holders and left:
         gain, _, stem = max((len(h & left), len(s), s) for s, h in holders.items())
         if gain < least:
             break
-        weights[stem] = (len(holders[stem]) + 1) / (len(holders[stem]) + avoided[stem] + 1.5)
+        weights[stem] = weight[stem]
         left -= holders.pop(stem)
         holders = {s: h for s, h in holders.items() if len(h & left) >= least}
+    for stem in common:
+        if not any(stem.startswith(t) or t.startswith(stem) for t in weights):
+            weights[stem] = weight[stem]
     trie = FuzzyTrie(weights)
     return Lexicon(weights, *_misspelled_factors(trie, weights, toxic, clean))
 

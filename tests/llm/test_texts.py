@@ -68,11 +68,23 @@ def test_random_field_finds_made_up_secret():
 
 
 def test_misspelled_and_quoted_terms():
-    scorer = toxicity.Scorer(toxicity.learn_lexicon([], []))
+    words = "river stone light house green walks under open".split()
+    texts = [f"{a} {b} {end}" for a in words for b in words for end in ("moron", "friend")]
+    scorer = toxicity.Scorer(toxicity.learn_lexicon(texts, [int(t.endswith("moron")) for t in texts]))
     plain, misspelled, quoted = (scorer.score(t)[0] for t in ("you moron there", "you morron there", 'he said "moron" to her'))
     assert plain > misspelled > 0.5 > quoted > 0 == scorer.score("a kind word")[0]
 
 
+def test_every_term_comes_from_the_labels():
+    """The sentences are made up for the test."""
+    words = "river stone light house green walks under open".split()
+    pairs = [f"{a} {b}" for a in words for b in words]
+    texts = [f"{p} {term}" for p in pairs for term in ("trash blockhead", "dolt blockhead", "the trash", "a clown")]
+    scorer = toxicity.Scorer(toxicity.learn_lexicon(texts, [int("blockhead" in t) for t in texts]))
+    found = scorer.table(["take out the trash", "a clown came", "a clownfish", "you blockhead", "you dolt"])
+    assert found["predicted"].tolist() == [0, 0, 0, 1, 1]
+
+
 def test_misspelled_terms_count_after_training(spark, sf001):
     """The sentences are made up for the test."""
     docs, labels = read_table(spark, sf001, "documents"), read_table(spark, sf001, "labels")
