@@ -33,10 +33,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of similar documents, the one with the smallest id; documents without an id stay."""
-    groups = similar_text_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    unnamed = docs.where("doc_id is null")
-    return docs.join(groups, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns).unionByName(unnamed)
+    """Of each group of similar documents, the one with the smallest id; documents without an id stay.
+
+    Rows that share an id but not their text are documents of their own.
+    """
+    keyed = docs.where("doc_id is not null").withColumn("row_key", F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2))
+    groups = similar_text_groups(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias("row_key"), "component_id").distinct()
+    first = keyed.select("row_key", "doc_id").join(groups, "row_key").groupBy("component_id").agg(F.min(F.struct("doc_id", "row_key")).alias("first"))
+    kept = keyed.join(first.select("first.row_key"), "row_key", "left_semi").dropDuplicates(["row_key"])
+    return kept.select(docs.columns).unionByName(docs.where("doc_id is null"))
 
 
 def mask_private(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from corpus_pipeline import keep_one_of_similar
 from nimbus.llm.reply_trees import best_branches, format_turns, read_turns
 from nimbus.llm.similar_texts import similar_text_groups
 from nimbus.llm.similar_vectors import BLOCK, near_duplicate_vectors
@@ -55,6 +56,14 @@ def test_similar_vectors_match_brute_force(spark):
     assert {r["vec_id"]: r["n_links"] for r in found} == {a: sum(linked(a, b) for b in range(94)) for a in range(94)}
 
 
+def test_texts_that_share_an_id_are_kept(spark):
+    one, other, third = (" ".join(f"{c}{i}" for i in range(40)) for c in "abc")
+    rows = [(1, one), (1, other), (1, other), (2, other), (3, third), (4, one), (None, one)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in keep_one_of_similar(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(1, one), (1, other), (3, third), (None, one)], key=str)
+
+
 @pytest.mark.parametrize("copies, noise", [(12, 0), (300, 0), (300, 1e-3)])
 def test_neighbouring_groups_of_copies_link(spark, copies, noise):
     rng = np.random.default_rng(7)
