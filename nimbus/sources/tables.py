@@ -8,7 +8,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ("locations", "current_responses", "forecast_responses", "forecast_history", "current_raw")
+TABLES = ("locations", "current_responses", "forecast_responses", "forecast_history", "current_raw", "reading_series")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:

@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Row
 
-TABLES = ("locations", "current_responses", "forecast_responses", "forecast_history", "current_raw")
+TABLES = ("locations", "current_responses", "forecast_responses", "forecast_history", "current_raw", "reading_series")
 
 
 def duck(data_dir: str, sql: str) -> pd.DataFrame:

@@ -4,7 +4,7 @@ import pytest
 
 from nimbus.functions.time import epoch_of
 from nimbus.jobs import current, forecast, views
-from nimbus.plans import forecasts, history, locations, observed, responses, skill
+from nimbus.plans import forecasts, history, locations, observed, region, responses, skill, timeline, trace
 from nimbus.plans import params as P
 
 from .helpers import assert_same, duck
@@ -74,6 +74,9 @@ CASES = [
     (skill, "rain_forecast_hits"),
     (skill, "rain_probability_calibration"),
     (views, "collected"),
+    (region, "neighbour_temp_check"),
+    (timeline, "city_timeline"),
+    (trace, "trace_responses"),
     (current, "curate_trusted"),
     (current, "conform_raw_types"),
     (current, "clean_nulls"),
@@ -108,7 +111,8 @@ def test_matches_duckdb(spark, sf001, module, name):
 @pytest.mark.parametrize(
     "module,name",
     [(observed, "observation_gaps"), (observed, "hourly_gap_fill"), (current, "route_responses"),
-     (current, "flatten_current"), (skill, "forecast_skill_by_lead"), (current, "promote_incremental")],
+     (current, "flatten_current"), (skill, "forecast_skill_by_lead"), (current, "promote_incremental"),
+     (region, "neighbour_temp_check"), (timeline, "city_timeline"), (trace, "trace_responses")],
 )
 def test_matches_duckdb_on_odd_rows(spark, odd, module, name):
     got = getattr(module, f"{name}_job")(spark, odd)
