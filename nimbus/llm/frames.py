@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nimbus.sources.tables import run_dir
@@ -25,6 +25,23 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, name: str, order: list[str] | None = None) -> DataFrame:
+    """``df`` with ``position``, counted from 0 without gaps, in the given order if there is one.
+
+    The rows are sorted by range and stored with their place in their own task;
+    the small table of rows per task then gives every task its start.
+    """
+    if order:
+        df = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    rows = stored(df.withColumn("position", F.monotonically_increasing_id()), name)
+    task, place = F.shiftright("position", 33), F.col("position").bitwiseAND((1 << 33) - 1)
+    counts = rows.groupBy(task.alias("task")).agg(F.count("*").alias("rows"))
+    before = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("task", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("start"))
+    placed = rows.withColumn("task", task).join(F.broadcast(starts), "task")
+    return placed.select(*df.columns, (F.col("start") + place).alias("position"))
+
+
 def fold_of(doc_id) -> "F.Column":
     """Fold 0 to 4 of a document, from the CRC-32 of its id as text; fold 0 is held out from training."""
     return F.crc32(doc_id.cast("string").cast("binary")) % 5
