@@ -28,8 +28,10 @@ from nimbus.sources.tables import read_table
 CURVES = 3
 DIMENSIONS = 4
 BITS = 15
-#: Vectors compared at a time.
+#: Vectors in a block at least; wider windows have blocks of their own width, so that none covers more than three.
 BLOCK = 4096
+#: Questions that a task holds.
+ASKED_AT_ONCE = 1 << 15
 #: Questions that measure the windows' width, and the share of their neighbours to be found.
 AUDITED = 256
 RECALL = 0.97
@@ -125,22 +127,29 @@ def _compare_with_all(asking: pd.DataFrame, keep: int):
 
 
 def _search_blocks(keep: int):
-    """Compare the questions of each block with its candidates, which come first and stay in memory."""
+    """The best candidates of each block for each of its questions.
+
+    The questions come first and stay in memory with their best so far; the
+    candidates stream past them.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        block, ids, vectors = None, np.zeros(0, np.int64), None
+        group, asking, best = None, [], None
         for batch in batches:
-            for number, rows in batch.groupby("block"):
-                if number != block:
-                    block, ids, vectors = number, np.zeros(0, np.int64), None
-                new = rows[~rows["asks"]].drop_duplicates("id")
-                new = new[~new["id"].isin(ids)]
-                if len(new):
-                    more = np.stack(new["vector"]).astype(np.float64)
-                    ids = np.concatenate([ids, new["id"]])
-                    vectors = more if vectors is None else np.vstack([vectors, more])
-                if len(ids):
-                    yield from _best(ids, vectors, rows[rows["asks"]], keep)
+            for number, rows in batch.groupby(["block", "part"]):
+                if number != group:
+                    if best is not None:
+                        yield best
+                    group, asking, best = number, [], None
+                asking.append(rows[rows["asks"]])
+                new = rows[~rows["asks"]]
+                if len(new) and any(map(len, asking)):
+                    asking = [pd.concat(asking)]
+                    found = _best(new["id"].to_numpy(), np.stack(new["vector"]).astype(np.float64), asking[0], keep)
+                    both = pd.concat([*found] if best is None else [best, *found]).drop_duplicates(["question", "site"])
+                    best = both.sort_values(["score", "site"], ascending=[False, True]).groupby("question").head(keep)
+        if best is not None:
+            yield best
 
     return run
 
@@ -177,11 +186,10 @@ def nearest_vectors(vectors: DataFrame, asks: Column, k: int = 20, curves: int =
     searched once, and all of them can be found. Of rows that share an id, one
     takes part.
     """
-    spark = vectors.sparkSession
     usable = _usable(vectors, asks)
-    size = usable.agg(F.max(F.size("vector"))).first()[0] or 0
+    longest = usable.agg(F.max(F.struct(F.size("vector"), _norm(F.col("vector"))))).first()[0]
+    size, norm = longest or (0, 1.0)
     usable = usable.where(F.size("vector") == size)
-    norm = usable.agg(F.max(_norm(F.col("vector")))).first()[0] or 1.0
     schema = "id long, mark struct<col1: long, col2: long>, asks boolean, places array<long>, asked array<long>"
     placed = usable.mapInPandas(_with_places(norm, curves), schema).groupBy("id").agg(F.min(F.struct("mark", "asks", "places", "asked")).alias("r"))
     placed = stored(placed.select("id", "r.*"), "vector-places")
@@ -197,13 +205,17 @@ def nearest_vectors(vectors: DataFrame, asks: Column, k: int = 20, curves: int =
     )
     laid = numbered(on_curves, "vector-curves", ["curve", "place", "id", "asks"])
 
-    width = _window_width(spark, usable, laid, k + 1)
+    width = _window_width(usable, laid, k + 1)
+    block = max(block, width)
     first, last = F.floor((F.col("position") - width) / block), F.floor((F.col("position") + width) / block)
-    own = F.floor(F.col("position") / block)
-    reach = F.when(F.col("asks"), F.sequence(first, last)).otherwise(F.array(own))
+    reach = F.when(F.col("asks"), F.sequence(first, last)).otherwise(F.array(F.floor(F.col("position") / block)))
     blocks = laid.select("id", "asks", F.explode(reach).alias("block")).distinct()
+    most = blocks.where("asks").groupBy("block").count().agg(F.max("count")).first()[0] or 0
+    parts = max(1, -(-most // ASKED_AT_ONCE))
+    part = F.when(F.col("asks"), F.array(F.pmod(F.xxhash64("id"), F.lit(parts)))).otherwise(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long")))
+    blocks = blocks.select("*", F.explode(part).alias("part"))
     rows = sites.select("id", "mark").join(usable.select("id", "mark", "vector"), ["id", "mark"]).select("id", "vector").join(blocks, "id")
-    rows = rows.repartition("block").sortWithinPartitions("block", "asks")
+    rows = rows.repartition("block", "part").sortWithinPartitions("block", "part", F.desc("asks"))
     found = _merged(rows.mapInPandas(_search_blocks(k + 1), "question long, site long, score double"), k + 1)
 
     answers = asking.withColumnsRenamed({"id": "query_id", "site": "question"}).join(found, "question")
@@ -213,7 +225,7 @@ def nearest_vectors(vectors: DataFrame, asks: Column, k: int = 20, curves: int =
     return answers.select("query_id", F.row_number().over(order).alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _window_width(spark: SparkSession, usable: DataFrame, laid: DataFrame, keep: int) -> int:
+def _window_width(usable: DataFrame, laid: DataFrame, keep: int) -> int:
     """Distance along the curves within which ``RECALL`` of the sampled questions' true neighbours lie."""
     sample = laid.where("asks").select("id").distinct().orderBy(F.xxhash64("id"), "id").limit(AUDITED)
     asking = usable.select("id", "vector").join(F.broadcast(sample), "id").dropDuplicates(["id"]).toPandas()
