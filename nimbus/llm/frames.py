@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nimbus.sources.tables import run_dir
@@ -35,9 +35,11 @@ def numbered(df: DataFrame, name: str, order: list[str] | None = None) -> DataFr
         df = df.repartitionByRange(*order).sortWithinPartitions(*order)
     rows = stored(df.withColumn("position", F.monotonically_increasing_id()), name)
     task, place = F.shiftright("position", 33), F.col("position").bitwiseAND((1 << 33) - 1)
-    counts = rows.groupBy(task.alias("task")).agg(F.count("*").alias("rows"))
-    before = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select("task", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("start"))
+    starts, total = [], 0
+    for number, count in sorted(rows.groupBy(task.alias("task")).agg(F.count("*")).collect()):
+        starts.append((number, total))
+        total += count
+    starts = df.sparkSession.createDataFrame(starts, "task long, start long")
     placed = rows.withColumn("task", task).join(F.broadcast(starts), "task")
     return placed.select(*df.columns, (F.col("start") + place).alias("position"))
 

@@ -30,8 +30,9 @@ DIMENSIONS = 4
 BITS = 15
 #: Vectors in a block at least; wider windows have blocks of their own width, so that none covers more than three.
 BLOCK = 4096
-#: Questions that a task holds.
+#: Questions that a task holds; a block with more is searched in parts.
 ASKED_AT_ONCE = 1 << 15
+BLOCK_KEY = ["curve", "block", "part"]
 #: Questions that measure the windows' width, and the share of their neighbours to be found.
 AUDITED = 256
 RECALL = 0.97
@@ -93,7 +94,7 @@ def _with_places(longest_norm: float, curves: int):
             rest = np.sqrt(np.maximum(1 - (scaled**2).sum(1, keepdims=True), 0))
             asking = vectors / np.abs(vectors).max(1, keepdims=True)
             asking /= np.linalg.norm(asking, axis=1, keepdims=True)
-            found = rows[["id", "mark", "asks"]].assign(places=list(_places(np.hstack([scaled, rest]), curves)))
+            found = rows[["id", "mark", "asks", "vector"]].assign(places=list(_places(np.hstack([scaled, rest]), curves)))
             found["asked"] = list(_places(np.hstack([asking, np.zeros_like(rest)]), curves))
             yield found
 
@@ -136,7 +137,7 @@ def _search_blocks(keep: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         group, asking, best = None, [], None
         for batch in batches:
-            for number, rows in batch.groupby(["block", "part"]):
+            for number, rows in batch.groupby(BLOCK_KEY):
                 if number != group:
                     if best is not None:
                         yield best
@@ -156,7 +157,7 @@ def _search_blocks(keep: int):
 
 def _merged(found: DataFrame, keep: int) -> DataFrame:
     """The best ``keep`` sites of each question over all windows that found them."""
-    once = found.groupBy("question", "site").agg(F.max("score").alias("score"))
+    once = found.repartition("question").groupBy("question", "site").agg(F.max("score").alias("score"))
     order = Window.partitionBy("question").orderBy(F.desc("score"), "site")
     return once.withColumn("at", F.row_number().over(order)).where(F.col("at") <= keep).drop("at")
 
@@ -190,53 +191,61 @@ def nearest_vectors(vectors: DataFrame, asks: Column, k: int = 20, curves: int =
     longest = usable.agg(F.max(F.struct(F.size("vector"), _norm(F.col("vector"))))).first()[0]
     size, norm = longest or (0, 1.0)
     usable = usable.where(F.size("vector") == size)
-    schema = "id long, mark struct<col1: long, col2: long>, asks boolean, places array<long>, asked array<long>"
-    placed = usable.mapInPandas(_with_places(norm, curves), schema).groupBy("id").agg(F.min(F.struct("mark", "asks", "places", "asked")).alias("r"))
+    kind = usable.schema["vector"].dataType.simpleString()
+    schema = f"id long, mark struct<col1: long, col2: long>, asks boolean, vector {kind}, places array<long>, asked array<long>"
+    placed = usable.mapInPandas(_with_places(norm, curves), schema)
+    placed = placed.groupBy("id").agg(F.min(F.struct("mark", "asks", "vector", "places", "asked")).alias("r"))
     placed = stored(placed.select("id", "r.*"), "vector-places")
 
-    # No more than k + 1 of equal vectors can be among the nearest: the smallest ids.
-    equal = placed.withColumn("at", F.row_number().over(Window.partitionBy("mark").orderBy("id"))).where(F.col("at") <= k + 1)
+    # No more than k + 1 of equal vectors can be among the nearest: the smallest ids. The first stands for all.
+    smallest = F.row_number().over(Window.partitionBy("mark").orderBy("id"))
+    equal = placed.select("mark", "id").withColumn("at", smallest).where(F.col("at") <= k + 1)
     equal = equal.groupBy("mark").agg(F.sort_array(F.collect_list("id")).alias("ids"))
-    sites = placed.join(equal.select(F.get("ids", F.lit(0)).alias("id"), "ids"), "id")
-    asking = placed.where("asks").join(equal.select("mark", F.get("ids", F.lit(0)).alias("site")), "mark").select("id", "site")
-    asked = sites.join(asking.select(F.col("site").alias("id")).distinct(), "id", "left_semi")
+    equal = stored(equal.select("mark", F.get("ids", F.lit(0)).alias("site"), "ids"), "equal-vectors")
+    asking = placed.where("asks").select("mark", F.col("id").alias("query_id")).join(equal.select("mark", "site"), "mark").drop("mark")
+    sites = placed.join(equal.select(F.col("site").alias("id")), "id")
+    asked = sites.join(asking.select(F.col("site").alias("id")), "id", "left_semi")
     on_curves = sites.select("id", F.lit(False).alias("asks"), F.posexplode("places").alias("curve", "place")).unionByName(
         asked.select("id", F.lit(True).alias("asks"), F.posexplode("asked").alias("curve", "place"))
     )
     laid = numbered(on_curves, "vector-curves", ["curve", "place", "id", "asks"])
 
-    width = _window_width(usable, laid, k + 1)
+    width = _window_width(sites.select("id", "vector"), laid, k + 1)
     block = max(block, width)
     first, last = F.floor((F.col("position") - width) / block), F.floor((F.col("position") + width) / block)
     reach = F.when(F.col("asks"), F.sequence(first, last)).otherwise(F.array(F.floor(F.col("position") / block)))
-    blocks = laid.select("id", "asks", F.explode(reach).alias("block")).distinct()
-    most = blocks.where("asks").groupBy("block").count().agg(F.max("count")).first()[0] or 0
+    blocks = laid.select("id", "asks", "curve", F.explode(reach).alias("block"))
+    most = blocks.where("asks").groupBy("curve", "block").count().agg(F.max("count")).first()[0] or 0
     parts = max(1, -(-most // ASKED_AT_ONCE))
-    part = F.when(F.col("asks"), F.array(F.pmod(F.xxhash64("id"), F.lit(parts)))).otherwise(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long")))
-    blocks = blocks.select("*", F.explode(part).alias("part"))
-    rows = sites.select("id", "mark").join(usable.select("id", "mark", "vector"), ["id", "mark"]).select("id", "vector").join(blocks, "id")
-    rows = rows.repartition("block", "part").sortWithinPartitions("block", "part", F.desc("asks"))
+    every = F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))
+    part = F.when(F.col("asks"), F.array(F.pmod(F.xxhash64("id"), F.lit(parts)))).otherwise(every)
+    rows = placed.select("id", "vector").join(blocks.select("*", F.explode(part).alias("part")), "id")
+    rows = rows.repartition(*BLOCK_KEY).sortWithinPartitions(*BLOCK_KEY, F.desc("asks"))
     found = _merged(rows.mapInPandas(_search_blocks(k + 1), "question long, site long, score double"), k + 1)
 
-    answers = asking.withColumnsRenamed({"id": "query_id", "site": "question"}).join(found, "question")
-    members = sites.select(F.col("id").alias("site"), F.explode("ids").alias("vec_id"))
-    answers = answers.join(members, "site").where("vec_id <> query_id")
+    members = equal.select("site", F.explode("ids").alias("vec_id"))
+    answers = asking.withColumnRenamed("site", "question").join(found, "question").join(members, "site").where("vec_id <> query_id")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return answers.select("query_id", F.row_number().over(order).alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _window_width(usable: DataFrame, laid: DataFrame, keep: int) -> int:
-    """Distance along the curves within which ``RECALL`` of the sampled questions' true neighbours lie."""
-    sample = laid.where("asks").select("id").distinct().orderBy(F.xxhash64("id"), "id").limit(AUDITED)
-    asking = usable.select("id", "vector").join(F.broadcast(sample), "id").dropDuplicates(["id"]).toPandas()
+def _window_width(sites: DataFrame, laid: DataFrame, keep: int) -> int:
+    """Distance along the curves within which ``RECALL`` of the sampled questions' true neighbours lie.
+
+    What reaches the driver is bounded by ``AUDITED`` questions and ``keep`` neighbours of each.
+    """
+    sample = laid.where("asks and curve = 0").select("id").orderBy(F.xxhash64("id"), "id").limit(AUDITED)
+    asking = sites.join(F.broadcast(sample), "id").toPandas()
     if asking.empty:
         return 0
-    near = _merged(usable.select("id", "vector").mapInPandas(_compare_with_all(asking, keep), "question long, site long, score double"), keep)
-    near = near.select("question", "site")
-    asked = laid.where("asks").select(F.col("id").alias("question"), "curve", F.col("position").alias("from"))
-    there = laid.where("not asks").select(F.col("id").alias("site"), "curve", "position")
-    gaps = near.join(asked, "question").join(there, ["site", "curve"]).groupBy("question", "site").agg(F.min(F.abs(F.col("position") - F.col("from"))).alias("gap"))
-    return int(np.ceil(gaps.agg(F.percentile("gap", F.lit(RECALL))).first()[0] or 0))
+    near = _merged(sites.mapInPandas(_compare_with_all(asking, keep), "question long, site long, score double"), keep)
+    near = near.select("question", "site").toPandas()
+    names = sites.sparkSession.createDataFrame([(int(i),) for i in {*near["question"], *near["site"]}], "id long")
+    there = laid.join(F.broadcast(names), "id").select("id", "asks", "curve", "position").toPandas()
+    asked = there[there["asks"]].rename(columns={"id": "question", "position": "from"})
+    pairs = near.merge(asked, on="question").merge(there[~there["asks"]].rename(columns={"id": "site"}), on=["site", "curve"])
+    gaps = (pairs["position"] - pairs["from"]).abs().groupby([pairs["question"], pairs["site"]]).min()
+    return int(np.ceil(np.quantile(gaps, RECALL)))
 
 
 @job
