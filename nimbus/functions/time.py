@@ -20,7 +20,9 @@ def _col(c) -> Column:
 
 
 def instant(value) -> Column:
-    """A datetime as a timestamp column, fractions of a second included; other values as ``epoch_of`` reads them."""
+    """A datetime or ISO text as a timestamp column, fractions of a second included; other values as ``epoch_of`` reads them."""
+    if isinstance(value, str):
+        value = _dt.datetime.fromisoformat(value.replace("Z", "+00:00"))
     if isinstance(value, _dt.datetime):
         return F.timestamp_micros(F.lit(epoch_of(value) * 10**6 + value.microsecond))
     return F.timestamp_seconds(F.lit(epoch_of(value)))

@@ -6,6 +6,8 @@ day (``ingest_date``); trusted by the UTC date of the reading (``date``).
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,12 +15,14 @@ from nimbus.functions.time import DAY, epoch_of, ts_text, utc_date_of_ts
 from nimbus.jobs.layout import Layout
 from nimbus.operators.curate import curate_trusted, dedupe_raw_readings, latest_per_key
 from nimbus.operators.flatten import flatten_accepted_current
-from nimbus.operators.parse import accepted, rejected, with_route
+from nimbus.operators.parse import with_route
 from nimbus.plans.responses import ACCEPTED_CURRENT_SQL, FLAT_CURRENT_SELECT
-from nimbus.schemas import TRUSTED_COLUMNS
+from nimbus.schemas import RESPONSES, TRUSTED_COLUMNS
 from nimbus.session import job
 from nimbus.sources.landing import MAX_FILES_PER_TRIGGER, read_landing, write_landing
-from nimbus.sources.storage import append_table, balanced, overwrite_partitions, read_evolving, replace_partition, try_read
+from nimbus.sources.storage import (
+    append_table, balanced, empty_staging, finished_staging, overwrite_partitions, read_evolving, replace_partition, staged, try_read,
+)
 from nimbus.sources.tables import read_table, run_dir
 from nimbus.streaming.promote import QUARANTINE_COLUMNS, TRUSTED_KEYS, TRUSTED_ORDER, start_promote, trusted_rows
 
@@ -34,12 +38,17 @@ def land(responses: DataFrame, layout: Layout) -> DataFrame:
 
 
 def load_raw(responses: DataFrame, layout: Layout) -> None:
-    """Append accepted readings to raw and rejected responses to the quarantine.
+    """Append accepted readings to raw and rejected responses to the quarantine, parsing each body once.
 
     Both tables are grouped by landing day. Repeated input rows stay repeated.
     """
-    append_table(flatten_accepted_current(accepted(responses), keep_response_id=True), layout.raw, partition_by="ingest_date")
-    append_table(rejected(responses).select(*QUARANTINE_COLUMNS), layout.quarantine, partition_by="ingest_date")
+    routed = with_route(responses).withColumn("body", F.when(F.col("outcome") == "rejected", F.col("body")))
+    routed = routed.withColumn("doc", F.when(F.col("outcome") == "accepted", F.col("doc")))
+    with staged(routed.select(*QUARANTINE_COLUMNS, "doc", "outcome"), "routed", "outcome") as rows:
+        readings = flatten_accepted_current(rows.where(F.col("outcome") == "accepted"), keep_response_id=True)
+        append_table(readings, layout.raw, partition_by="ingest_date")
+        refused = rows.where(F.col("outcome") == "rejected").select(*QUARANTINE_COLUMNS)
+        append_table(refused, layout.quarantine, partition_by="ingest_date")
 
 
 def promote_incremental(spark: SparkSession, layout: Layout, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
@@ -50,47 +59,58 @@ def promote_incremental(spark: SparkSession, layout: Layout, max_files_per_trigg
 
 
 def read_trusted(spark: SparkSession, layout: Layout) -> DataFrame:
+    """The trusted table; it has no rows until a response was accepted."""
     trusted = try_read(spark, layout.trusted)
     if trusted is None:
-        raise RuntimeError(f"no trusted table at {layout.trusted}")
+        nothing = with_route(spark.createDataFrame([], RESPONSES))
+        trusted = trusted_rows(flatten_accepted_current(nothing, keep_response_id=True))
     return trusted.select(*PROMOTED_COLUMNS)
 
 
 def reprocess_landing_days(spark: SparkSession, layout: Layout, days) -> DataFrame:
     """Parse the given landing days again, replace their raw rows, and rebuild the touched trusted dates.
 
-    A day or date that no longer has rows becomes empty.
+    A day or date that no longer has rows becomes empty. The touched dates are
+    noted before raw changes and struck off once trusted is rebuilt, so the
+    next run also rebuilds the dates of a run that stopped midway.
     """
     folders, days = list(days), [F.lit(d).cast("date") for d in days]
-    old_raw = try_read(spark, layout.raw)
-    touched = set()
-    if old_raw is not None:
-        touched |= {
-            r[0] for r in old_raw.where(F.col("ingest_date").isin(days)).select(utc_date_of_ts(F.timestamp_seconds("dt"))).distinct().collect()
-        }
+    reading_date = utc_date_of_ts(F.timestamp_seconds("dt")).alias("date")
     landed = read_landing(spark, layout.landing).where(F.col("ingest_date").isin(days))
     routed = with_route(landed)
     raw_rows = flatten_accepted_current(routed.where(F.col("outcome") == "accepted"), keep_response_id=True)
     raw_rows = raw_rows.withColumn("load_batch", F.lit(-1).cast("long")).checkpoint(eager=True)
     refused = routed.where(F.col("outcome") == "rejected").select(*QUARANTINE_COLUMNS)
-    touched |= {r[0] for r in raw_rows.select(utc_date_of_ts(F.timestamp_seconds("dt"))).distinct().collect()}
     refused = refused.withColumn("load_batch", F.lit(-1).cast("long")).checkpoint(eager=True)
+
+    touched = raw_rows.select(reading_date)
+    old_raw = try_read(spark, layout.raw)
+    if old_raw is not None:
+        touched = touched.unionByName(old_raw.where(F.col("ingest_date").isin(days)).select(reading_date))
+    open_dates = layout.table("dates_to_rebuild")
+    touched.where("date is not null").distinct().coalesce(1).write.mode("append").parquet(open_dates)
     for day in folders:
         replace_partition(raw_rows, layout.raw, "ingest_date", day, "load_batch")
         replace_partition(refused, layout.quarantine, "ingest_date", day, "load_batch")
-    touched.discard(None)
-    if touched:
-        first, last = epoch_of(min(touched)), epoch_of(max(touched)) + DAY
-        raw = spark.read.parquet(layout.raw).where((F.col("dt") >= first) & (F.col("dt") < last))
-        rows = trusted_rows(raw).where(F.col("date").isin(list(touched)))
-        rebuilt = latest_per_key(rows, TRUSTED_KEYS, TRUSTED_ORDER, rows.columns).select(*rows.columns)
-        overwrite_partitions(rebuilt, layout.trusted, "date")
-        nothing = spark.createDataFrame([], rebuilt.schema)
-        for date in touched - {r[0] for r in rows.select("date").distinct().collect()}:
-            replace_partition(nothing, layout.trusted, "date", date)
+    rebuild_trusted_dates(spark, layout, {r.date for r in spark.read.parquet(open_dates).distinct().collect()})
+    spark.createDataFrame([], "date date").write.mode("overwrite").parquet(open_dates)
     return read_trusted(spark, layout)
 
 
+def rebuild_trusted_dates(spark: SparkSession, layout: Layout, dates: set) -> None:
+    """Make the trusted rows of the given UTC reading dates anew from raw."""
+    if not dates:
+        return
+    first, last = epoch_of(min(dates)), epoch_of(max(dates)) + DAY
+    raw = spark.read.parquet(layout.raw).where((F.col("dt") >= first) & (F.col("dt") < last))
+    rows = trusted_rows(raw).where(F.col("date").isin(list(dates)))
+    rebuilt = latest_per_key(rows, TRUSTED_KEYS, TRUSTED_ORDER, rows.columns).select(*rows.columns)
+    overwrite_partitions(rebuilt, layout.trusted, "date")
+    nothing = spark.createDataFrame([], rebuilt.schema)
+    for date in dates - {r[0] for r in rows.select("date").distinct().collect()}:
+        replace_partition(nothing, layout.trusted, "date", date)
+
+
 def write_trusted(raw: DataFrame, uri: str) -> None:
     """Write raw readings in the trusted layout, one folder per UTC reading date."""
     trusted = curate_trusted(raw).withColumn("date", utc_date_of_ts("date_hour"))
@@ -124,36 +144,44 @@ def repair_raw_table(spark: SparkSession, uri: str) -> DataFrame:
     """Deduplicate the raw table at ``uri`` in place: one row per (id, dt, weather_id), latest fetch kept.
 
     The folders by landing day, and by batch where the table has them, stay.
+    The repaired rows are written beside the table before it is replaced. A
+    repair that stops midway is completed by the next one, which starts from
+    those rows and all that the table holds by then.
     """
-    raw = spark.read.parquet(uri)
-    folders = [c for c in ("ingest_date", "load_batch") if c in raw.columns]
-    repaired = dedupe_raw_readings(raw, columns=raw.columns).checkpoint(eager=True)
+    places = [f"{uri.rstrip('/')}_repair/{place}" for place in ("one", "other")]
+    left = {place: rows for place in places if (rows := finished_staging(spark, place)) is not None}
+    target = places[places[0] in left]
+    sources = [rows for rows in (try_read(spark, uri), *(left[p] for p in left if p != target)) if rows is not None]
+    if not sources:
+        raise FileNotFoundError(f"no raw table at {uri}")
+    raw = functools.reduce(DataFrame.unionByName, sources)
+    dedupe_raw_readings(raw, columns=raw.columns).write.mode("overwrite").parquet(target)
+    for place in left.keys() - {target}:
+        empty_staging(spark, place)
+
+    repaired = spark.read.parquet(target)
+    folders = [c for c in ("ingest_date", "load_batch") if c in repaired.columns]
     writer = balanced(repaired, folders).write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*folders).parquet(uri)
+    empty_staging(spark, target)
     return spark.read.parquet(uri)
 
 
 OPTIONAL_FIELDS = ["sea_level", "grnd_level", "rain_1h"]
 
 
-def optional_fields_present(rows: DataFrame) -> dict:
-    """Per landing day, the optional fields that at least one of its bodies carries."""
-    counts = rows.groupBy("ingest_date").agg(*[F.count(c).alias(c) for c in OPTIONAL_FIELDS]).collect()
-    return {r["ingest_date"]: {c for c in OPTIONAL_FIELDS if r[c]} for r in counts}
-
-
-def append_raw_batch(rows: DataFrame, uri: str, present=None) -> None:
+def append_raw_batch(rows: DataFrame, uri: str) -> None:
     """Append one landing day's readings (``current_with_new_fields`` rows) with only the optional fields present.
 
     Columns that no body of the batch has are left out of its files, so the
     table schema widens only when the provider starts sending a field.
-    ``present`` names those fields when already known.
     """
-    if present is None:
+    rows = rows.persist()
+    try:
         counts = rows.agg(*[F.count(c).alias(c) for c in OPTIONAL_FIELDS]).first()
-        present = {c for c in OPTIONAL_FIELDS if counts[c]}
-    rows = rows.drop(*[c for c in OPTIONAL_FIELDS if c not in present])
-    append_table(rows, uri, partition_by="ingest_date")
+        append_table(rows.drop(*[c for c in OPTIONAL_FIELDS if not counts[c]]), uri, partition_by="ingest_date")
+    finally:
+        rows.unpersist()
 
 
 def read_widened(spark: SparkSession, uri: str) -> DataFrame:

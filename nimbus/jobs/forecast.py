@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from nimbus.jobs.layout import Layout
-from nimbus.schemas import FORECAST_COLUMNS
+from nimbus.operators.flatten import flatten_accepted_forecast
+from nimbus.operators.parse import with_route
+from nimbus.schemas import FORECAST_BODY, FORECAST_COLUMNS, RESPONSES
 from nimbus.session import job
 from nimbus.sources.landing import MAX_FILES_PER_TRIGGER, write_landing
 from nimbus.sources.storage import try_read
@@ -16,11 +18,12 @@ HISTORY_COLUMNS = FORECAST_COLUMNS + ["ingest_date"]
 
 
 def load_forecast_history(spark: SparkSession, layout: Layout, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
-    """Load every forecast response landed since the last run; return the history table."""
+    """Load every forecast response landed since the last run; return the history table, empty where nothing was accepted."""
     start_forecast_history(spark, layout, max_files_per_trigger=max_files_per_trigger).awaitTermination()
     history = try_read(spark, layout.history)
     if history is None:
-        raise RuntimeError(f"no forecast history at {layout.history}")
+        nothing = with_route(spark.createDataFrame([], RESPONSES), FORECAST_BODY)
+        history = flatten_accepted_forecast(nothing, keep_response=True)
     return history.select(*HISTORY_COLUMNS)
 
 

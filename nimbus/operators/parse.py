@@ -1,72 +1,69 @@
 """Parsing landed responses against the declared schemas, and routing them.
 
-Bodies are parsed in the JVM. A strict parse tells whether a body is one
-complete JSON object with text in its text fields; ``from_json`` with a
-corrupt-record field gives the typed document. A truncated or repeated
-document, a non-object, or a present field whose value does not fit its
-declared type marks the row as malformed instead of failing the job or
-silently nulling the field.
+Each body is parsed once, in the JVM. It is placed between two marks that hold
+its own SHA-256, so that trailing text, a second document or a missing end
+moves or loses a mark. A truncated or repeated document, a non-object, or a
+present field whose value does not fit its declared type marks the row as
+malformed instead of failing the job or silently nulling the field.
 """
 
 from __future__ import annotations
 
+import functools
+import operator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from nimbus.schemas import CORRUPT_FIELD, CURRENT_BODY, FORECAST_BODY
-
-#: Text fields outside lists; then a list, and how its schema looks where a text field holds something else.
-TEXT_FIELDS = {
-    "current": (("name", "base", "sys.country"), "weather", r"\b(description|icon|main): (?!STRING|VOID)"),
-    "forecast": (
-        ("city.name", "city.country"),
-        "list",
-        r"\b(description|icon|dt_txt|pod): (?!STRING|VOID)|weather: ARRAY<OBJECT<[^<>]*main: (?!STRING|VOID)",
-    ),
-}
-
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
+from nimbus.schemas import CURRENT_BODY, FORECAST_BODY, MARK_FIELD
 
+#: Fields that only JSON text fits. Other fields declared as text hold whatever the body has there.
+TEXT_FIELDS = ("name", "base", "country", "main", "description", "icon", "dt_txt", "pod")
 
-def _parsed(body: Column, schema) -> Column:
-    return F.from_json(body, schema, _JSON_OPTIONS)
-
+_MISFIT = "_misfit"
+_JSON_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": _MISFIT,
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
 
-def _is_text(document: Column, path: str) -> Column:
-    """Whether the value at ``path`` is text, null or absent."""
-    kind = F.schema_of_variant(F.try_variant_get(document, path, "variant"))
-    return F.coalesce(kind.isin("STRING", "VOID"), F.lit(True))
 
+def _with_kinds(kind: T.DataType, name: str = "") -> T.DataType:
+    """The schema with text fields as variants, which keep the kind of JSON value they hold."""
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, _with_kinds(f.dataType, f.name)) for f in kind])
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(_with_kinds(kind.elementType))
+    return T.VariantType() if isinstance(kind, T.StringType) and name in TEXT_FIELDS else kind
 
-def _is_one_object(body: Column, schema) -> Column:
-    """Whether ``body`` is exactly one JSON object whose text fields hold text.
 
-    The body is read as the first of two array elements: trailing text, a
-    second document or a missing end would move or lose the second one.
-    """
-    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(",0]")))
-    whole = (F.try_variant_get(pair, "$[1]", "int") == 0) & F.schema_of_variant(
-        F.try_variant_get(pair, "$[0]", "variant")
-    ).startswith("OBJECT")
-    paths, lists, not_text = TEXT_FIELDS["forecast" if "list" in schema.fieldNames() else "current"]
-    for path in paths:
-        whole = whole & _is_text(pair, f"$[0].{path}")
-    listed = F.schema_of_variant(F.try_variant_get(pair, f"$[0].{lists}", "variant"))
-    return whole & ~F.coalesce(listed.rlike(not_text), F.lit(False))
+def _not_text(value: Column, kind: T.DataType) -> Column:
+    """Whether any text field within ``value`` holds something else."""
+    if isinstance(kind, T.StructType):
+        return functools.reduce(operator.or_, [_not_text(value[f.name], f.dataType) for f in kind], F.lit(False))
+    if isinstance(kind, T.ArrayType):
+        return F.coalesce(F.exists(value, lambda x: _not_text(x, kind.elementType)), F.lit(False))
+    if isinstance(kind, T.VariantType):
+        return ~F.coalesce(F.schema_of_variant(value).isin("STRING", "VOID"), F.lit(True))
+    return F.lit(False)
 
 
 def with_doc(responses: DataFrame, schema=CURRENT_BODY) -> DataFrame:
     """Add ``doc`` (the parsed body) and ``well_formed`` (one complete, well-typed JSON object)."""
-    doc = _parsed(F.col("body"), schema)
+    kinds = _with_kinds(schema)
+    digest = F.sha2("body", 256)
+    mark = F.concat(F.lit(f'{{"{MARK_FIELD}":"'), digest, F.lit('"}'))
+    enclosed = F.concat(F.lit('{"parts":['), mark, F.lit(","), F.col("body"), F.lit(","), mark, F.lit("]}"))
+    read = T.StructType([T.StructField("parts", T.ArrayType(kinds)), T.StructField(_MISFIT, T.StringType())])
+    before, body, after = (F.get("_read.parts", F.lit(i)) for i in range(3))
+    whole = (F.size("_read.parts") == 3) & (before[MARK_FIELD] == digest) & (after[MARK_FIELD] == digest)
+    fits = F.col(f"_read.{_MISFIT}").isNull() & body.isNotNull() & ~_not_text(body, kinds)
     return (
-        responses.withColumn("doc", doc)
-        .withColumn(
-            "well_formed",
-            F.coalesce(
-                F.col("doc").isNotNull() & F.col(f"doc.{CORRUPT_FIELD}").isNull() & _is_one_object(F.col("body"), schema),
-                F.lit(False),
-            ),
-        )
+        responses.withColumn("_read", F.from_json(enclosed, read, _JSON_OPTIONS))
+        .withColumns({"doc": body.try_cast(schema), "well_formed": F.coalesce(whole & fits, F.lit(False))})
+        .drop("_read")
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nimbus.functions.numeric import exact, exact_mean, rounded_mean, rounded_ratio
-from nimbus.functions.time import DAY, as_date, epoch_of, utc_date
+from nimbus.functions.time import DAY, as_date, epoch_of, instant, utc_date
 from nimbus.operators.extremes import high_low, top_row
 from nimbus.plans import params as P
 from nimbus.session import job
@@ -137,11 +137,10 @@ def temp_variation_extremes(h: DataFrame, start, end, city: str = "name") -> Dat
 
 def upcoming_forecast(h: DataFrame, as_of, days: int = 7) -> DataFrame:
     """Current forecast (latest issue not after ``as_of``) for slots in [as_of, as_of + days], sorted."""
-    t0 = epoch_of(as_of)
-    as_of_ts = F.timestamp_seconds(F.lit(t0))
-    issued = h.where(F.col("issued_at") <= as_of_ts)
+    t0, now = epoch_of(as_of), instant(as_of)
+    issued = h.where(F.col("issued_at") <= now)
     latest = issued.groupBy("city_id").agg(F.max("issued_at").alias("issued_at"))
-    slots = issued.where((F.col("dt") >= F.lit(t0)) & (F.col("dt") <= F.lit(t0 + days * DAY)))
+    slots = issued.where((F.col("dt") >= F.ceil(F.unix_micros(now) / 10**6)) & (F.col("dt") <= F.lit(t0 + days * DAY)))
     return (
         slots.join(latest, ["city_id", "issued_at"], "left_semi")
         .select("name", "temp", "main", F.timestamp_seconds("dt").alias("date"))

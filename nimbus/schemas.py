@@ -6,7 +6,8 @@ gets the same column types and an absent field simply reads as null.
 
 from pyspark.sql import types as T
 
-CORRUPT_FIELD = "_corrupt"
+#: Not a field of any body: filled in the marks that enclose a body while it is parsed.
+MARK_FIELD = "_mark"
 
 
 def _s(*fields):
@@ -59,7 +60,7 @@ CURRENT_BODY = _s(
     ),
     ("weather", T.ArrayType(WEATHER_ELEMENT)),
     ("rain", T.StringType()),
-    (CORRUPT_FIELD, T.StringType()),
+    (MARK_FIELD, T.StringType()),
 )
 
 FORECAST_SLOT = _s(
@@ -105,7 +106,7 @@ FORECAST_BODY = _s(
             ("sunset", T.LongType()),
         ),
     ),
-    (CORRUPT_FIELD, T.StringType()),
+    (MARK_FIELD, T.StringType()),
 )
 
 # Landed response rows, as written by the fetch jobs.

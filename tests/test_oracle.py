@@ -3,7 +3,7 @@
 import pytest
 
 from nimbus.functions.time import epoch_of
-from nimbus.jobs import current, forecast, views
+from nimbus.jobs import current, forecast, refined, views
 from nimbus.plans import forecasts, history, locations, observed, region, responses, skill, timeline, trace
 from nimbus.plans import params as P
 
@@ -51,6 +51,7 @@ CASES = [
     (observed, "feels_like_gap"),
     (observed, "sunshine_share"),
     (observed, "heat_wave_runs"),
+    (refined, "refined_report"),
     (current, "route_responses"),
     (current, "flatten_current"),
     (responses, "flatten_current_outer"),

@@ -85,6 +85,33 @@ def test_route_reasons(responses):
     assert route_responses(responses).count() == len(CASES)
 
 
+def with_condition(**changes):
+    return body(weather=[{**TWO_CONDITIONS["weather"][0], **changes}])
+
+
+@pytest.mark.parametrize("status, text, outcome", [
+    (200, body() + ",0", "rejected"),
+    (200, body() + ',"0"', "rejected"),
+    (200, body() + ",0],[", "rejected"),
+    (200, body() + ",{}", "rejected"),
+    (200, body() + body(), "rejected"),
+    (200, body() + '],"parts":[' + body(), "rejected"),
+    (200, "null", "rejected"),
+    (200, "", "rejected"),
+    (200, body().replace('"', "'"), "rejected"),
+    (200, body(name=5), "rejected"),
+    (200, with_condition(icon=10), "rejected"),
+    (200, with_condition(id=500.5), "rejected"),
+    (200, "\n " + body() + " \n", "accepted"),
+    (200, body(note={"main": 5, "icon": [1]}), "accepted"),
+    (200, with_condition(source={"main": 5, "name": 7}), "accepted"),
+    (200, with_condition(icon=None), "accepted"),
+])
+def test_one_complete_object_with_text_in_text_fields(spark, responses, status, text, outcome):
+    row = spark.createDataFrame([(1, 99, "Alfa", "PR", "BR", status, text, FETCHED, DAY)], responses.schema)
+    assert route_responses(row).first().outcome == outcome
+
+
 def test_flatten_current_rows(responses):
     rows = FL.flatten_current(responses).collect()
     # Response 1 twice (repeats stay) and response 4 once, two conditions each.
