@@ -3,12 +3,16 @@
 The lexicon holds the word stems that labelled toxic documents share and clean
 ones lack. A word is run through the intersection of
 the lexicon's trie with a Levenshtein automaton, so one edit in a longer term
-still matches, unless clean documents use that spelling. A hit in quotation
+still matches, unless clean documents use that spelling or it is a common word.
+Another letter in place of one often makes another word, so such a spelling
+counts for less until labelled texts show it to be toxic. A hit in quotation
 marks or after a word of reporting counts for less than a hit in plain speech.
 """
 
 from __future__ import annotations
 
+import json
+import os
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable
@@ -28,9 +32,11 @@ STEM = range(3, 13)
 ACCIDENT = 0.01
 COMMON = 0.05
 FUZZY_FROM = 5
-#: Factor of a misspelled term without training, and how many misspelled uses to expect for each correct one.
+#: Factor of a term with a letter too many or too few without training, and how many such uses to expect for each correct one.
 MISSPELLED = 2 / 3
 MISSPELLED_SHARE = 0.1
+#: Factor of a term with another letter in place of one.
+REPLACED = 0.4
 WINDOW = 6
 QUOTED = 0.35
 #: A pair of quotation marks and what is between. An apostrophe in a word is no mark, and neither is a straight mark that stands free.
@@ -104,12 +110,20 @@ class FuzzyTrie:
         return (min(near), 1) if near else None
 
 
+def _spelling(word: str, term: str) -> tuple[str, bool]:
+    """The misspelled term, and whether a letter was replaced rather than added or left out."""
+    return term, len(word) == len(term)
+
+
 @dataclass
 class Lexicon:
-    """Weight of each term (how surely it marks a toxic text), factors for misspelled ones, and clean look-alikes."""
+    """Weight of each term (how surely it marks a toxic text), factors for misspelled ones, and clean look-alikes.
+
+    The factors are held by term and by whether a letter was replaced.
+    """
 
     weights: dict[str, float]
-    misspelled: dict[str, float] = field(default_factory=dict)
+    misspelled: dict[tuple[str, bool], float] = field(default_factory=dict)
     clean: frozenset = frozenset()
     trie: FuzzyTrie = field(init=False)
 
@@ -120,12 +134,24 @@ class Lexicon:
         found = self.trie.match(word)
         if not found or found[1] and word in self.clean:
             return 0.0
-        return self.weights[found[0]] * (self.misspelled.get(found[0], MISSPELLED) if found[1] else 1)
+        if not found[1]:
+            return self.weights[found[0]]
+        spelling = _spelling(word, found[0])
+        return self.weights[found[0]] * self.misspelled.get(spelling, REPLACED if spelling[1] else MISSPELLED)
+
 
+def common_words(path: str) -> frozenset[str]:
+    """Whole words of a subword vocabulary that marks word ends: they are frequent, so hardly misspellings."""
+    with open(path, encoding="utf-8") as file:
+        vocabulary = json.load(file)["model"]["vocab"]
+    return frozenset(word for token in vocabulary if token.endswith("</w>") and WORD.fullmatch(word := token[:-4]))
 
-def learn_lexicon(texts: list[str], labels: list[int]) -> Lexicon:
+
+def learn_lexicon(texts: list[str], labels: list[int], common: frozenset[str] = frozenset()) -> Lexicon:
     """Terms from labelled texts: stems that cover toxic texts and hardly ever stand in clean ones.
 
+    ``common`` words never count as misspelled terms.
+
     Each step takes the stem that explains most toxic texts not yet explained.
     Of the others, those are added that stand in too many toxic texts to do so by
     accident or because one text has near copies. Equal texts count once.
@@ -146,8 +172,8 @@ def learn_lexicon(texts: list[str], labels: list[int]) -> Lexicon:
     holders = {s: h for s, h in holders.items() if avoided[s] <= 0.05 * len(h)}
     weight = {s: (len(h) + 1) / (len(h) + avoided[s] + 1.5) for s, h in holders.items()}
     often = [s for s, h in holders.items() if len(h) >= COMMON * len(toxic)]
-    common = [s for s in often if len(holders) * (len(toxic) / len(rows)) ** len(holders[s]) < ACCIDENT]
-    common.sort(key=lambda s: (len(holders[s]), len(s), s), reverse=True)
+    sure = [s for s in often if len(holders) * (len(toxic) / len(rows)) ** len(holders[s]) < ACCIDENT]
+    sure.sort(key=lambda s: (len(holders[s]), len(s), s), reverse=True)
     weights, left = {}, set(range(len(toxic)))
     while holders and left:
         gain, _, stem = max((len(h & left), len(s), s) for s, h in holders.items())
@@ -156,24 +182,25 @@ def learn_lexicon(texts: list[str], labels: list[int]) -> Lexicon:
         weights[stem] = weight[stem]
         left -= holders.pop(stem)
         holders = {s: h for s, h in holders.items() if len(h & left) >= least}
-    for stem in common:
+    for stem in sure:
         if not any(stem.startswith(t) or t.startswith(stem) for t in weights):
             weights[stem] = weight[stem]
     trie = FuzzyTrie(weights)
-    return Lexicon(weights, *_misspelled_factors(trie, weights, toxic, clean))
+    factors, alike = _misspelled_factors(trie, weights, toxic, clean)
+    return Lexicon(weights, factors, alike | {w for w in common if (m := trie.match(w)) and m[1]})
 
 
 def _misspelled_factors(trie: FuzzyTrie, terms: Iterable[str], toxic: list[set], clean: list[str]) -> tuple[dict, frozenset]:
-    """For each term the share of toxic texts among those with a misspelling of it, and all clean look-alikes.
+    """For each misspelling the share of toxic texts among those that have it, and all clean look-alikes.
 
     Look-alikes in one half of the clean texts are known when the other half is
     counted, as they are when new texts are scored.
     """
     uses, right, wrong = Counter(), Counter(), Counter()
     for words in toxic:
-        found = {m for w in words if (m := trie.match(w))}
-        uses.update(t for t, edits in found if not edits)
-        right.update(t for t, edits in found if edits)
+        found = {(w, *m) for w in words if (m := trie.match(w))}
+        uses.update({t for _, t, edits in found if not edits})
+        right.update({_spelling(w, t) for w, t, edits in found if edits})
     plain, seen, alike = set(), set(), set()
     for i, text in enumerate(clean):
         new = set(WORD.findall(text)) - plain
@@ -183,11 +210,12 @@ def _misspelled_factors(trie: FuzzyTrie, terms: Iterable[str], toxic: list[set],
         if i % 2:
             seen |= near.keys()
         else:
-            wrong.update({t for w, t in near.items() if w not in seen})
+            wrong.update({_spelling(w, t) for w, t in near.items() if w not in seen})
     factors = {}
     for term in terms:
-        hits = max(right[term], MISSPELLED_SHARE * uses[term])
-        factors[term] = (hits + 2 * MISSPELLED) / (hits + 2 * wrong[term] + 2)
+        for replaced, expected, least in ((True, REPLACED, 0), (False, MISSPELLED, MISSPELLED_SHARE * uses[term])):
+            hits, misses = max(right[term, replaced], least), wrong[term, replaced]
+            factors[term, replaced] = (hits + 2 * expected) / (hits + 2 * misses + 2)
     return factors, frozenset(alike)
 
 
@@ -232,10 +260,14 @@ class Scorer:
         return out.assign(predicted=(out["score"] >= TOXIC_FROM).astype(int))[["score", "predicted", "hits"]]
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS) -> Lexicon:
-    """Learn the lexicon from at most ``rows`` labelled documents outside the held-out fold."""
+def train_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS, vocabulary: str | None = None) -> Lexicon:
+    """Learn the lexicon from at most ``rows`` labelled documents outside the held-out fold.
+
+    ``vocabulary`` is the file that tells common words; by default it lies in the folder ``TOKENIZER_DIR`` names.
+    """
+    common = common_words(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     sample = labelled_sample(docs, labels.where(fold_of(F.col("doc_id")) != 0), "toxic", rows)
-    return learn_lexicon([r["text"] for r in sample], [r["label"] for r in sample])
+    return learn_lexicon([r["text"] for r in sample], [r["label"] for r in sample], common)
 
 
 def toxicity_of(text, lexicon: Lexicon):
