@@ -27,8 +27,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     its component. No neighbourhood is ever gathered into one row. Null ends,
     loops and repeated edges are ignored.
     """
-    edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"), (F.col("a") + F.col("b")).alias("both"))
-    edges = stored(edges.where("both is not null and a <> b").select("a", "b").distinct(), "links")
+    edges = edges.where("a is not null and b is not null and a <> b")
+    edges = stored(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
     before = None
     while True:
         both_ways = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))

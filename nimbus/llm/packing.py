@@ -59,6 +59,9 @@ class WordEncoder:
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {}
+        self.control = Tokenizer.from_file(path)
+        self.control.no_truncation()
+        self.control_texts = [t.content for t in self.control.get_added_tokens_decoder().values()]
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
@@ -79,8 +82,10 @@ class WordEncoder:
             if len(parts) != 1:
                 known[word] = b"".join([known[p] for p in parts])
 
-    def encode(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers."""
+    def encode(self, text: str, control: bool = False) -> bytes:
+        """The ids as little-endian unsigned 32-bit integers; with ``control``, spelled-out control tokens get their own ids."""
+        if control and any(t in text for t in self.control_texts):
+            return np.array(self.control.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         if any(c in text for c in NOT_BLANK):
             return self._ids(self.normalizer.normalize_str(text)).tobytes()
         words = unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower().split()
@@ -150,11 +155,14 @@ def pack_documents(
     window: int = WINDOW,
     end_id: int = END_ID,
     with_ids: bool = False,
+    control_tokens: bool = True,
 ) -> DataFrame:
     """One row per piece of a document: where its ids start, its window and its offset there.
 
     A null or empty text is the end id alone. Repeated rows are packed each
-    for itself. ``with_ids`` adds the piece's ids as ``ids array<int>``. Only
+    for itself. A control token that a text spells out, such as an end mark,
+    gets that token's id as the tokenizer has it; without ``control_tokens`` it
+    is plain text, for texts that nobody vouches for. ``with_ids`` adds the piece's ids as ``ids array<int>``. Only
     doc_id and text are read, whatever other columns there are; an empty table
     gives no rows.
     """
@@ -176,7 +184,7 @@ def pack_documents(
         pieces, held, next_id = [], 0, TaskContext.get().partitionId() << 40
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].array, batch["text"].array):
-                ids = encoder.encode(text or "") + end
+                ids = encoder.encode(text or "", control_tokens) + end
                 total, doc_id = len(ids) // 4, None if pd.isna(doc_id) else int(doc_id)
                 for start in range(0, total, window):
                     part = ids[4 * start : 4 * (start + window)]

@@ -35,6 +35,7 @@ TOGETHER = 1 - float(np.arccos(LINK_FROM)) / np.pi
 
 def _units(vectors: pd.Series) -> np.ndarray:
     rows = np.stack([np.asarray(v, np.float64) for v in vectors])
+    rows = rows / np.abs(rows).max(axis=1, keepdims=True)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 

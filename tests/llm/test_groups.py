@@ -117,3 +117,21 @@ def test_control_strings_survive_formatting():
     formatted, starts, ends = format_turns(["user", "assistant", "a b]", "assistant"], texts)
     assert read_turns(formatted) == list(zip(["user", "assistant", "a b]", "assistant"], [t or "" for t in texts]))
     assert len(starts) == len(ends) == 2
+
+
+def test_ids_that_are_hashes_and_values_of_any_size(spark):
+    """Ids near the ends of their range, and vectors whose squares leave the range of doubles."""
+    high, low = 2**63 - 5, -(2**63) + 5
+    near = [1.0, 0.1, 0.0]
+    rows = [(high, [1e200 * x for x in near], 1), (high - 1, [1e-200 * x for x in near], 1), (low, [0.0, 0.0, 1e200], 1)]
+    found = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert {r["vec_id"]: r["component_id"] for r in found} == {high: high - 1, high - 1: high - 1, low: low}
+    text = " ".join(f"w{i}" for i in range(30))
+    docs = spark.createDataFrame([(high, text), (high - 1, text + " end"), (low, "alone")], "doc_id long, text string")
+    groups = {r["doc_id"]: r["component_id"] for r in similar_text_groups(docs).collect()}
+    assert groups == {high: high - 1, high - 1: high - 1, low: low}
+
+
+def test_own_columns_stay_as_they_are(spark):
+    docs = spark.createDataFrame([(1, "a b c", 7, "x"), (2, "a b c", 8, "y")], "doc_id long, text string, row_key int, Row_Key_ string")
+    assert [tuple(r) for r in keep_one_of_similar(spark, docs, "").collect()] == [(1, "a b c", 7, "x")]

@@ -67,6 +67,43 @@ def test_random_field_finds_made_up_secret():
     assert personal_data.KINDS[span[2]] == "secret" and text[span[0] : span[1]].startswith("a84d")
 
 
+def test_random_field_on_lines_it_never_saw():
+    """The lines and secrets are made up for the test."""
+    field = personal_data.train_field()
+    private = [
+        ("the password is tGvRwKqbZLmXnYdPsHjcFeUa since May", "tGvRwKqbZLmXnYdPsHjcFeUa"),
+        ("secret = f3b9d1c07e5a48269bd0e7c3a1f58264 was posted", "f3b9d1c07e5a48269bd0e7c3a1f58264"),
+        ("please pay to DE44500105175407324931 soon", "DE44500105175407324931"),
+        ("his number is 321-54-9876 here", "321-54-9876"),
+    ]
+    for text, wanted in private:
+        assert [text[s:e] for s, e, _ in personal_data.spans_in([text], field)[0]] == [wanted]
+    plain = [
+        "signed on 2018-05-21 in Rome", "from 2031-10-09 until then", "we took flight AZ1784 home", "see commit 7e3d90b for more",
+        "LH2030 was late", "on 2021-03-04", "change 9f8e7d6", "the SimpleBeanFactoryAwareAspectInstanceFactory class", "getUserNameFromDatabaseRow()",
+    ]
+    assert personal_data.spans_in(plain, field) == [[]] * len(plain)
+
+
+def test_common_words_are_no_misspelled_terms(spark, sf001):
+    """The sentences are made up for the test."""
+    docs, labels = read_table(spark, sf001, "documents"), read_table(spark, sf001, "labels")
+    scorer = toxicity.Scorer(toxicity.train_toxicity(docs, labels))
+    texts = ["The moon is bright tonight.", "her lover came", "the crown of the king", "an idiom of the language"]
+    assert scorer.table(texts)["predicted"].tolist() == [0] * len(texts)
+
+
+def test_control_tokens_follow_the_tokenizer_or_stay_text(spark):
+    from tokenizers import Tokenizer
+
+    text = "one <|endoftext|> two"
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    path = __import__("os").path.join(__import__("os").environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    expected = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    assert packing.pack_documents(docs, with_ids=True).first().ids == [*expected, packing.END_ID]
+    assert len(packing.pack_documents(docs, with_ids=True, control_tokens=False).first().ids) > len(expected) + 1
+
+
 def test_misspelled_and_quoted_terms():
     words = "river stone light house green walks under open".split()
     texts = [f"{a} {b} {end}" for a in words for b in words for end in ("moron", "friend")]
