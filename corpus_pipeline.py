@@ -37,11 +37,14 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     Rows that share an id but not their text are documents of their own.
     """
-    keyed = docs.where("doc_id is not null").withColumn("row_key", F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2))
-    groups = similar_text_groups(keyed.select(F.col("row_key").alias("doc_id"), "text"))
-    groups = groups.select(F.col("doc_id").alias("row_key"), "component_id").distinct()
-    first = keyed.select("row_key", "doc_id").join(groups, "row_key").groupBy("component_id").agg(F.min(F.struct("doc_id", "row_key")).alias("first"))
-    kept = keyed.join(first.select("first.row_key"), "row_key", "left_semi").dropDuplicates(["row_key"])
+    key = "row_key"
+    while key in map(str.lower, docs.columns):
+        key += "_"
+    keyed = docs.where("doc_id is not null").withColumn(key, F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2))
+    groups = similar_text_groups(keyed.select(F.col(key).alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias(key), "component_id").distinct()
+    first = keyed.select(key, F.col("doc_id").alias("id")).join(groups, key).groupBy("component_id").agg(F.min(F.struct("id", key)).alias("first"))
+    kept = keyed.join(first.select(f"first.{key}"), key, "left_semi").dropDuplicates(["doc_id", "text"])
     return kept.select(docs.columns).unionByName(docs.where("doc_id is null"))
 
 
