@@ -8,7 +8,7 @@ branch, and the best open branch is followed next. The noise depends only on
 the row's key and the place in the text, so a row gives the same sample anywhere.
 
 Pieces never reach over the start of a word, so the lattice is computed once
-for each distinct word of a batch.
+for each distinct word, and kept for the texts that follow.
 """
 
 from __future__ import annotations
@@ -16,8 +16,11 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
+from functools import cache
+from itertools import count, islice
 
 import numpy as np
 import pandas as pd
@@ -32,6 +35,8 @@ SPACE = "▁"
 OWN_SPACE = "\udc81"
 SAMPLES = 2
 CHUNK = 1 << 22
+#: Words whose lattices a Python process keeps for later texts.
+CACHE_WORDS = 200_000
 #: Branches less likely than e to this power can't win and are left aside.
 UNLIKELY = -50.0
 UNKNOWN_LOGP = -16.0
@@ -55,6 +60,14 @@ class Lattice:
     logp: np.ndarray
     reach: np.ndarray
 
+    def joined(self, more: Lattice) -> Lattice:
+        """This lattice with further words behind it."""
+        nodes, arcs = len(self.first_arc) - 1, len(self.source)
+        moved = {"first_node": nodes, "last_node": nodes, "source": np.int32(nodes), "target": np.int32(nodes), "first_arc": arcs}
+        before = {"first_arc": self.first_arc[:-1]}
+        names = [f.name for f in fields(self)]
+        return Lattice(*(np.concatenate([before.get(n, getattr(self, n)), getattr(more, n) + moved[n] if n in moved else getattr(more, n)]) for n in names))
+
 
 class PieceVocabulary:
     """Pieces of a SentencePiece model with log-probabilities that follow Zipf's law in the order of the pieces."""
@@ -92,6 +105,7 @@ class PieceVocabulary:
         self.child = np.array([nodes[k] for k in self.edges.tolist()])
         self.root = np.full(self.width, -1)
         self.root[self.edges[self.edges < self.width]] = self.child[self.edges < self.width]
+        self._forget()
 
     def _arcs(self, codes: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(start, end, piece) of every piece at every position; a character without a piece is one arc."""
@@ -112,7 +126,26 @@ class PieceVocabulary:
             at, node, size = at[good], self.child[place[good]], size + 1
         return tuple(np.concatenate(x) for x in zip(*reversed(found)))
 
-    def lattice(self, words: list[str]) -> Lattice:
+    def _forget(self) -> None:
+        self.known: dict[str, int] = defaultdict(count().__next__)
+        self.lattice: Lattice | None = None
+
+    def numbers(self, texts: list) -> list[np.ndarray]:
+        """The numbers of each text's words, new words included; starts anew once too many are known."""
+        if len(self.known) > CACHE_WORDS:
+            self._forget()
+        marked = (SPACE + (text or "").replace(SPACE, OWN_SPACE).replace(" ", SPACE) for text in texts)
+        return [np.array(list(map(self.known.__getitem__, WORD.findall(text)))) for text in marked]
+
+    def learn(self) -> Lattice:
+        """The lattice of all known words; only those new to ``known`` are looked up."""
+        done = 0 if self.lattice is None else len(self.lattice.first_node)
+        if new := list(islice(self.known, done, None)):
+            more = self.lattice_of(new)
+            self.lattice = more if self.lattice is None else self.lattice.joined(more)
+        return self.lattice
+
+    def lattice_of(self, words: list[str]) -> Lattice:
         """Nodes are character positions; each word has one more node than characters."""
         sizes = np.fromiter(map(len, words), np.int64, len(words))
         codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), "<u4")
@@ -142,7 +175,7 @@ class PieceVocabulary:
         base = np.append(0, summed)[first_arc[source]]
         reach = summed - base
         reach[first_arc[1:][np.diff(first_arc) > 0] - 1] = 1.0
-        return Lattice(first, last, first_arc, source, target, piece, logp, reach)
+        return Lattice(first, last, first_arc, source.astype(np.int32), target.astype(np.int32), piece.astype(np.int32), logp, reach)
 
     def decode(self, ids) -> str:
         """The text of a segmentation."""
@@ -165,6 +198,12 @@ class PieceVocabulary:
         return ids
 
 
+@cache
+def vocabulary_of(path: str) -> PieceVocabulary:
+    """One vocabulary for all tasks of a Python process, so that later tasks know the words of earlier ones."""
+    return PieceVocabulary(path)
+
+
 def _walk(lattice: Lattice, words: np.ndarray, node: int, noise) -> tuple[np.ndarray, np.ndarray]:
     """Draw a path through the words, from ``node`` in the first one; returns arcs and the place of their word."""
     nodes, last = lattice.first_node[words], lattice.last_node[words]
@@ -237,12 +276,8 @@ def _log_inclusion(above: float) -> float:
 
 def sample_texts(vocabulary: PieceVocabulary, texts: list, keys: list[int], samples: int = SAMPLES) -> list[list[tuple]]:
     """For each text its sampled (piece ids, log-probability, log inclusion). A null text counts as empty."""
-    index: dict[str, int] = {}
-    words = []
-    for text in texts:
-        marked = SPACE + (text or "").replace(SPACE, OWN_SPACE).replace(" ", SPACE)
-        words.append(np.array([index.setdefault(w, len(index)) for w in WORD.findall(marked)]))
-    lattice = vocabulary.lattice(list(index))
+    words = vocabulary.numbers(texts)
+    lattice = vocabulary.learn()
     return [
         [(vocabulary.ids_of(lattice.piece[arcs]), logp, chance) for arcs, logp, chance in sample_paths(lattice, w, k, samples)]
         for w, k in zip(words, keys)
@@ -253,13 +288,14 @@ def sample_documents(docs: DataFrame, model_file: str | None = None, samples: in
     """``samples`` distinct segmentations of every document, fewer where a text has fewer.
 
     Each is decoded again and fails the job if that isn't its text. A null text
-    counts as empty; rows with equal doc_id and text get equal samples. With
+    counts as empty; rows with equal doc_id and text get equal samples. Branches
+    less likely than e to the power ``UNLIKELY`` are left aside. With
     ``with_ids`` the piece ids follow as ``ids array<int>``.
     """
     path = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        vocabulary = PieceVocabulary(path)
+        vocabulary = vocabulary_of(path)
         for batch in batches:
             texts = batch["text"].tolist()
             ids = [None if pd.isna(i) else int(i) for i in batch["doc_id"]]
