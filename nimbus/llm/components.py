@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nimbus.llm.frames import stored
 
 
+def join_roots(root: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Point both ends of every pair, and all that point to the same places, to the smallest of them."""
+    while (apart := root[i] != root[j]).any():
+        i, j = i[apart], j[apart]
+        low = np.minimum(root[i], root[j])
+        np.minimum.at(root, np.concatenate([root[i], root[j]]), np.concatenate([low, low]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _to_smallest(edges: DataFrame, larger_only: bool) -> DataFrame:
     """Relink neighbours (a, b) of each a to the smallest id among them and a itself."""
     least = edges.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))

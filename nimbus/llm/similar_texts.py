@@ -10,6 +10,11 @@ texts that agree in one of ``BANDS`` keys of ``ROWS`` min-hashes each. A pair at
 the similarity limit shares no block with probability below 1e-8. Within a
 block each text is first compared with its smallest id, which joins most copies
 at once; trees then only have to find links between what is still apart.
+
+No step lists pairs that don't link. A block ties each text to one that the
+bounds leave open, and texts tied together form a cluster. A cluster's sets meet
+in its own tasks, which compare what the bounds leave open and give one link for
+any two parts they join.
 """
 
 from __future__ import annotations
@@ -21,7 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nimbus.llm.components import connected_components
+from nimbus.llm.components import connected_components, join_roots
 from nimbus.llm.frames import stored, whole_groups
 from nimbus.llm.textblock import TextBlock, chunks, mix
 from nimbus.session import job
@@ -34,6 +39,7 @@ BANDS = 50
 GROUPS = 256
 LEAF = 64
 TREE_ROWS = 2048
+TREE_SHINGLES = 1 << 21
 TOP = (1 << 16) - 1
 _SEEDS = np.random.default_rng(7).integers(0, 2**32, (2, ROWS * BANDS), dtype=np.uint32) | np.uint32(1)
 
@@ -60,6 +66,13 @@ def shingle_sets(texts: list) -> list[np.ndarray]:
     return sets
 
 
+def group_counts(runs: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Shingles of each set in each group, for sets of these sizes that follow each other in ``runs``."""
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    counts = np.bincount(owner * GROUPS + (runs >> np.uint64(56)).astype(np.int64), minlength=len(sizes) * GROUPS)
+    return np.minimum(counts, TOP).astype("<u2").reshape(-1, GROUPS)
+
+
 def signatures(texts: list) -> pd.DataFrame:
     """Set size, set key, group counts and block keys of each text."""
     sets = shingle_sets(texts)
@@ -70,9 +83,7 @@ def signatures(texts: list) -> pd.DataFrame:
         return out
     runs = np.concatenate([sets[i] for i in full])
     at = np.append(0, np.cumsum(sizes[full]))[:-1]
-    owner = np.repeat(np.arange(len(full)), sizes[full])
-    counts = np.bincount(owner * GROUPS + (runs >> np.uint64(56)).astype(np.int64), minlength=len(full) * GROUPS)
-    counts = np.minimum(counts, TOP).astype("<u2").reshape(-1, GROUPS)
+    counts = group_counts(runs, sizes[full])
     short = runs.astype(np.uint32)
     keys = np.zeros((BANDS, len(full)), np.uint64)
     for band in range(BANDS):
@@ -116,42 +127,92 @@ def _bound(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.where((least == TOP).any(2), np.iinfo(np.int64).max, least.sum(2, dtype=np.int64))
 
 
-def pairs_within_bound(counts: np.ndarray, sizes: np.ndarray, part: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Index pairs of different ``part`` whose count vectors allow enough overlap.
+def pairs_within_bound(counts: np.ndarray, sizes: np.ndarray, part: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Index pairs of different ``part`` whose count vectors allow enough overlap, in one batch for each leaf.
 
-    The points, ordered by size, fill the leaves of an R-tree. Leaves are
+    The points, best ordered by size, fill the leaves of an R-tree. Leaves are
     compared by their upper corners and least sizes before their points are.
     """
-    order = np.lexsort((part, sizes))
-    counts, sizes, part = counts[order], sizes[order], part[order]
-    cuts = np.arange(0, len(order), LEAF)
+    cuts = np.arange(0, len(sizes), LEAF)
     corners = np.maximum.reduceat(counts, cuts)
     least = np.minimum.reduceat(sizes, cuts)
-    found = []
     for i, at in enumerate(cuts):
-        near = slice(at, at + LEAF)
+        near, found = slice(at, at + LEAF), []
         others = i + np.flatnonzero(_bound(corners[i : i + 1], corners[i:])[0] >= needed(least[i], least[i:]))
-        for j in others:
-            far = slice(cuts[j], cuts[j] + LEAF)
+        for start in cuts[others]:
+            far = slice(start, start + LEAF)
             apart = part[near, None] != part[None, far]
             if apart.any():
                 close = apart & (_bound(counts[near], counts[far]) >= needed(sizes[near, None], sizes[None, far]))
                 a, b = np.nonzero(close)
-                found.append(np.stack([a + at, b + cuts[j]], 1)[a + at < b + cuts[j]])
-    pairs = np.concatenate(found) if found else np.zeros((0, 2), np.int64)
-    return order[pairs[:, 0]], order[pairs[:, 1]]
+                found.append(np.stack([a + at, b + start])[:, a + at < b + start])
+        if found:
+            yield tuple(np.concatenate(found, 1))
 
 
-def _search_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Candidate pairs of each block, without those of its centre, which are compared already."""
+def _tie_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each text of a block that may be similar to others there, with one that such pairs lead to.
+
+    Pairs with the block's centre are left out, as they are compared already.
+    """
     for rows, groups in whole_groups(batches, ["block", "slice_a", "slice_b"]):
         counts = np.frombuffer(b"".join(rows["counts"]), "<u2").reshape(-1, GROUPS)
         ids, sizes, part, center = (rows[c].to_numpy() for c in ("id", "n_shingles", "part", "center"))
-        found = []
+        out = []
         for group in groups:
-            pair = [ids[group][i] for i in pairs_within_bound(counts[group], sizes[group], part[group])]
-            found.append(np.stack(pair, 1)[(pair[0] != center[group.start]) & (pair[1] != center[group.start])])
-        yield pd.DataFrame(np.unique(np.sort(np.concatenate(found), 1), axis=0), columns=["a", "b"])
+            own, root = ids[group], np.arange(group.stop - group.start)
+            for a, b in pairs_within_bound(counts[group], sizes[group], part[group]):
+                new = (own[a] != center[group.start]) & (own[b] != center[group.start])
+                root = join_roots(root, a[new], b[new])
+            tied = np.flatnonzero(root != np.arange(len(root)))
+            out.append(np.stack([own[tied], own[root[tied]]], 1))
+        yield pd.DataFrame(np.concatenate(out), columns=["a", "b"])
+
+
+def links_between_parts(sets: list[np.ndarray], part: np.ndarray, own: np.ndarray) -> list[tuple[int, int]]:
+    """Index pairs of similar sets that join all parts which such pairs join, and no more pairs than that takes.
+
+    Where ``own`` has several values, only sets that differ in it are compared.
+    """
+    sizes = np.array([len(s) for s in sets])
+    runs = np.concatenate(sets).view(np.uint64)
+    codes, starts = np.unique(runs, return_inverse=True)[1], np.append(0, np.cumsum(sizes))
+    marked, one_slice, links = np.zeros(len(runs), bool), (own == own[0]).all(), []
+    parts, part = np.unique(part, return_inverse=True)
+    root = np.arange(len(parts))
+    for a, b in pairs_within_bound(group_counts(runs, sizes), sizes, part):
+        for i in np.unique(a):
+            others = b[a == i]
+            others = others[(root[part[others]] != root[part[i]]) & (one_slice | (own[others] != own[i]))]
+            if not len(others):
+                continue
+            low, high = others.min(), others.max() + 1
+            mine = codes[starts[i] : starts[i + 1]]
+            marked[mine] = True
+            common = np.add.reduceat(marked[codes[starts[low] : starts[high]]], starts[low:high] - starts[low], dtype=np.int64)
+            marked[mine] = False
+            similar = others[common[others - low] >= needed(sizes[i], sizes[others])]
+            similar = similar[np.unique(root[part[similar]], return_index=True)[1]]
+            links += [(i, j) for j in similar]
+            root = join_roots(root, np.full(len(similar), part[i]), part[similar])
+    return links
+
+
+def _link_clusters(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Links between the parts that meet in two slices of a cluster."""
+    for rows, groups in whole_groups(batches, ["cluster", "slice_a", "slice_b"]):
+        ids, part, own, sets = (rows[c].to_numpy() for c in ("id", "part", "own", "shingles"))
+        links = [ids[group][pair] for group in groups for pair in map(list, links_between_parts(list(sets[group]), part[group], own[group]))]
+        yield pd.DataFrame(np.array(links, np.int64).reshape(-1, 2), columns=["a", "b"])
+
+
+def _by_slices(rows: DataFrame, key: str) -> DataFrame:
+    """The members of each ``key``, cut into ``slices``, once for every pair of slices that holds them; in order of size."""
+    rows = rows.withColumn("own", F.pmod(F.xxhash64("id"), "slices"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)))
+    rows = rows.withColumn("slice_a", F.least("own", "other")).withColumn("slice_b", F.greatest("own", "other")).drop("other", "slices")
+    keys = [key, "slice_a", "slice_b"]
+    return rows.repartition(*keys).sortWithinPartitions(*keys, "n_shingles", "part")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -191,17 +252,18 @@ def similar_text_groups(docs: DataFrame) -> DataFrame:
 
     placed = members.join(parts, "id", "left").withColumn("part", F.coalesce("component_id", "id"))
     divided = placed.groupBy("block").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    slices = F.ceil(F.col("rows") / TREE_ROWS)
-    own = F.pmod(F.xxhash64("id"), slices)
     placed = placed.join(divided.select("block"), "block", "left_semi").where("rows > 2")
-    placed = placed.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), slices - 1)))
     points = single.select(F.col("doc_id").alias("id"), "n_shingles", "counts").dropDuplicates(["id"])
-    placed = placed.join(points, "id").select(
-        "block", F.least("own", "other").alias("slice_a"), F.greatest("own", "other").alias("slice_b"), "id", "center", "part", "n_shingles", "counts"
-    )
-    blocks = placed.repartition("block", "slice_a", "slice_b").sortWithinPartitions("block", "slice_a", "slice_b")
-    pairs = blocks.mapInPandas(_search_blocks, "a long, b long").distinct()
-    links = links.unionByName(stored(_similar(pairs, sets), "similar-texts"))
+    placed = placed.withColumn("slices", F.ceil(F.col("rows") / TREE_ROWS)).join(points, "id")
+    placed = placed.select("block", "slices", "id", "center", "part", "n_shingles", "counts")
+    ties = _by_slices(placed, "block").mapInPandas(_tie_blocks, "a long, b long")
+
+    tied = connected_components(ties).withColumnRenamed("component_id", "cluster").join(parts, "id", "left")
+    tied = tied.join(sets, "id").select("id", "cluster", F.coalesce("component_id", "id").alias("part"), F.size("shingles").alias("n_shingles"), "shingles")
+    volume = F.greatest(F.count("*") / TREE_ROWS, F.sum("n_shingles") / TREE_SHINGLES)
+    clusters = tied.groupBy("cluster").agg(F.ceil(volume).alias("slices"))
+    found = _by_slices(tied.join(clusters, "cluster"), "cluster").mapInPandas(_link_clusters, "a long, b long")
+    links = links.unionByName(found)
 
     groups = holders.join(connected_components(links), "id", "left").select(
         "set_key", F.coalesce("component_id", "id").alias("component_id")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from nimbus.llm.components import connected_components
+from nimbus.llm.components import connected_components, join_roots
 from nimbus.llm.frames import stored, whole_groups
 from nimbus.session import job
 from nimbus.sources.tables import read_table
@@ -68,17 +68,6 @@ def _with_codes(vectors: DataFrame, block: int) -> DataFrame:
     return coded.join(whole, "kind").select(*vectors.columns, codes.alias("codes"))
 
 
-def _join_roots(root: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-    """Point both ends of every pair, and all that point to the same places, to the smallest of them."""
-    while (apart := root[i] != root[j]).any():
-        i, j = i[apart], j[apart]
-        low = np.minimum(root[i], root[j])
-        np.minimum.at(root, np.concatenate([root[i], root[j]]), np.concatenate([low, low]))
-        while (root[root] != root).any():
-            root = root[root]
-    return root
-
-
 def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Links of each vector between the two slices of its block, and a vector of its component there.
 
@@ -101,7 +90,7 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     i, j = i[new], j[new]
                 np.add.at(links, i, times[j])
                 np.add.at(links, j, times[i])
-                root = _join_roots(root, i, j)
+                root = join_roots(root, i, j)
             linked = links > 0
             out.append(pd.DataFrame({"id": ids[group][linked], "links": links[linked], "near": ids[group][root[linked]]}))
         yield pd.concat(out)

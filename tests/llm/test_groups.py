@@ -6,7 +6,7 @@ import pytest
 
 from corpus_pipeline import keep_one_of_similar
 from nimbus.llm.reply_trees import best_branches, format_turns, read_turns
-from nimbus.llm.similar_texts import similar_text_groups
+from nimbus.llm.similar_texts import links_between_parts, shingle_sets, similar_text_groups
 from nimbus.llm.similar_vectors import BLOCK, near_duplicate_vectors
 from nimbus.llm.web_archive import read_pages, store_pages, warc_records
 
@@ -42,6 +42,37 @@ def test_similar_texts_match_brute_force(spark):
     assert found == smallest_reachable(list(texts), linked)
 
 
+def two_page_templates(copies):
+    """Near copies of two texts that are just too different to link, and a text halfway between them."""
+    words = [f"w{i}" for i in range(200)]
+    other = [*words[:168], *(f"v{i}" for i in range(32))]
+    halfway = [*words[:184], *other[184:]]
+    texts = [" ".join([*base, f"end{i}"]) for i in range(copies) for base in (words, other)]
+    return texts, " ".join(halfway)
+
+
+def test_large_groups_that_are_almost_similar(spark):
+    texts, halfway = two_page_templates(1000)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    groups = {r["doc_id"]: r["component_id"] for r in similar_text_groups(docs).collect()}
+    assert groups == {i: i % 2 for i in range(2000)}
+    docs = docs.union(spark.createDataFrame([(5000, halfway)], docs.schema))
+    assert {r["component_id"] for r in similar_text_groups(docs).collect()} == {0}
+
+
+def test_parts_are_joined_by_as_few_links_as_it_takes():
+    texts, halfway = two_page_templates(150)
+    sets = [s.view(np.int64) for s in shingle_sets([*texts, halfway])]
+    part, own = np.array([*([7, -3] * 150), 9]), np.zeros(301, int)
+    assert links_between_parts(sets[:-1], part[:-1], own[:-1]) == []
+    links = links_between_parts(sets, part, own)
+    assert len(links) == 2 and {part[i] for pair in links for i in pair} == {7, -3, 9}
+    own[:300] = 1
+    assert len(links_between_parts(sets, part, own)) == 2
+    own[:] = np.arange(301) % 2  # each template in a slice of its own, the text between them with the first
+    assert {part[i] for pair in links_between_parts(sets, part, own) for i in pair} == {-3, 9}
+
+
 def test_similar_vectors_match_brute_force(spark):
     rng = np.random.default_rng(6)
     centres = rng.standard_normal((12, 16))
