@@ -2,7 +2,8 @@
 
 ``configure`` only sets what is unset (or what correctness needs): UTC as the
 session zone, adaptive execution with skew-join splitting and partition
-coalescing, and Arrow for the few Python steps.
+coalescing, and Arrow for the few Python steps, in batches small enough for
+tables of long texts.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
@@ -40,11 +42,11 @@ def build(master: str | None = None, app: str = "nimbus", **conf) -> SparkSessio
 
 
 def job(fn):
-    """Mark a function of (spark, data_dir) as a job: it runs with the library's session settings."""
+    """Mark a function of a session and its inputs as a job: it runs with the library's session settings."""
 
     @functools.wraps(fn)
-    def run(spark: SparkSession, data_dir: str, *args, **kwargs):
+    def run(spark: SparkSession, *args, **kwargs):
         configure(spark)
-        return fn(spark, data_dir, *args, **kwargs)
+        return fn(spark, *args, **kwargs)
 
     return run
