@@ -16,22 +16,25 @@ from nimbus.llm.personal_data import mask_personal_data
 from nimbus.llm.quality import quality_of, train_quality
 from nimbus.llm.similar_texts import similar_text_groups
 from nimbus.llm.toxicity import toxicity_of, train_toxicity
-from nimbus.session import configure
+from nimbus.session import job
 from nimbus.sources.tables import read_table
 
 
+@job
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the lexicon learned from ``labels`` doesn't call toxic."""
     lexicon = train_toxicity(docs, read_table(spark, data_dir, "labels"))
     return docs.where(toxicity_of(F.col("text"), lexicon)["predicted"] == 0)
 
 
+@job
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules and the model trained from ``labels``."""
     model = train_quality(docs, read_table(spark, data_dir, "labels"))
     return docs.where(quality_of(F.col("text"), model)["kept"])
 
 
+@job
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of each group of similar documents, the one with the smallest id; documents without an id stay.
 
@@ -48,6 +51,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return kept.select(docs.columns).unionByName(docs.where("doc_id is null"))
 
 
+@job
 def mask_private(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, with personal data replaced by the name of its kind and ``n_chars`` counted anew."""
     masked = docs.withColumn("text", mask_personal_data(F.col("text")))
@@ -56,6 +60,7 @@ def mask_private(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
     return masked.select(docs.columns)
 
 
+@job
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The token ids of all documents as pieces of fixed windows."""
     return pack_documents(docs, with_ids=True)
@@ -70,9 +75,9 @@ STAGES = [
 ]
 
 
+@job
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table."""
-    configure(spark)
     docs = read_table(spark, data_dir, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, data_dir), name.replace(" ", "-"))
