@@ -14,7 +14,7 @@ import unicodedata
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, cached_property
 from itertools import chain
 
 import numpy as np
@@ -59,9 +59,17 @@ class WordEncoder:
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {}
-        self.control = Tokenizer.from_file(path)
-        self.control.no_truncation()
-        self.control_texts = [t.content for t in self.control.get_added_tokens_decoder().values()]
+        self.control_texts = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.path = path
+
+    @cached_property
+    def control(self):
+        """The tokenizer as its file has it, loaded once a text spells out a control token."""
+        from tokenizers import Tokenizer
+
+        control = Tokenizer.from_file(self.path)
+        control.no_truncation()
+        return control
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
