@@ -48,6 +48,27 @@ def test_nearest_places_match_brute_force(spark, places):
     assert found == {i: near for i, near in brute_force(places, 5).items() if near} if places else found == {}
 
 
+def _rows_made(plan):
+    """Rows that each step of an executed plan gave."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return _rows_made(plan.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return _rows_made(plan.plan())
+    rows = plan.metrics().get("numOutputRows")
+    below = [_rows_made(plan.children().apply(i)) for i in range(plan.children().size())]
+    return [rows.get().value() if rows.isDefined() else 0, *(n for made in below for n in made)]
+
+
+def test_nearest_places_rank_few_candidates(spark):
+    rng = np.random.default_rng(5)
+    places = [(i, float(a), float(b)) for i, (a, b) in enumerate(rng.uniform(-30, 0, (3000, 2)))]
+    near = nearest_places(spark.createDataFrame(places, "id long, lat double, lon double"), 5)
+    assert len(near.collect()) == 5 * len(places)
+    # Each place is filed in 21 cubes and asks 27; no step may list more for it.
+    assert len(places) < max(_rows_made(near._jdf.queryExecution().executedPlan())) <= 27 * len(places)
+
+
 def test_departure_is_exact_at_the_threshold(spark):
     # 0.1 + 8 as a double is a little less than 8.1.
     rows = [(1, 3600, 0.0, 0.0, 8.1), (2, 3700, 0.0, 1.0, 0.1), (3, 3600, 0.0, 2.0, None), (1, 7200, 0.0, 0.0, 5.0)]
